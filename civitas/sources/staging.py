@@ -15,6 +15,9 @@ def staging_csv_options(sep: str = ";", encoding: str = "ISO-8859-1", header: bo
     return {
         "sep": sep,
         "encoding": encoding,
+        # Standard CSV quoting: a quote inside a quoted value is written twice.
+        "quote": '"',
+        "escape": '"',
         "header": str(header).lower(),
         "inferSchema": "false",
         "ignoreLeadingWhiteSpace": "false",

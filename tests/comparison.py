@@ -53,11 +53,14 @@ def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def differences(df: DataFrame, sf_dir: str, sql: str, places: dict[str, int] | None = None, ordered: bool = False):
+def differences(
+    df: DataFrame, sf_dir: str, sql: str, places: dict[str, int] | None = None, ordered: tuple[str, ...] = ()
+):
     """Empty when both sides give the same columns and the same multiset of rows.
 
-    Doubles are compared after rounding (6 places unless ``places`` says otherwise); with
-    ``ordered`` the Spark row order must also match the SQL order on the compared rows.
+    Doubles are compared after rounding (6 places unless ``places`` says otherwise). With
+    ``ordered`` (the sort key columns), the sequence of rounded sort keys must match too, so
+    rows tied on the key may come in any order.
     """
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(sf_dir, sql)
@@ -74,8 +77,11 @@ def differences(df: DataFrame, sf_dir: str, sql: str, places: dict[str, int] | N
     if missing or extra:
         problems.append(f"{len(missing)} sql rows missing, {len(extra)} extra; e.g. {missing[:2]} / {extra[:2]}")
     if ordered and not problems:
-        sa = [tuple(_norm(v, (places or {}).get(c, 6)) for c, v in zip(s_cols, r)) for r in s_rows]
-        sb = [tuple(_norm(v, (places or {}).get(c, 6)) for c, v in zip(d_cols, r)) for r in d_rows]
-        if sa != sb:
+        idx = [s_cols.index(c) for c in ordered]
+
+        def keys(rows):
+            return [tuple(_norm(r[i], (places or {}).get(s_cols[i], 6)) for i in idx) for r in rows]
+
+        if keys(s_rows) != keys(d_rows):
             problems.append("row order differs")
     return problems
