@@ -1,9 +1,14 @@
-"""Joins to the municipality registry.
+"""Joins to the municipality registry, and broadcasts of sides with a known bound.
 
 The registry holds one row per municipality code (a few thousand rows) and does not grow
-with the payments, so it is broadcast to every task instead of shuffling the fact table.
-The size is checked before the hint is given: beyond ``REGISTRY_BROADCAST_ROWS`` rows
-the join falls back to the planner's own choice (a sort-merge join, re-planned by AQE).
+with the payments. Its joins carry no hint: the planner broadcasts a side whose estimated
+size is under ``spark.sql.autoBroadcastJoinThreshold`` (the registry's Parquet file is a
+few tens of kilobytes), and adaptive execution re-checks the real size at run time. Should
+the registry ever outgrow the threshold, the same plan falls back to a sort-merge join
+rather than broadcasting an unbounded table.
+
+Explicit broadcasts are kept for sides whose size is bounded by a parameter (the k rows of a
+top-k list) or checked by :func:`broadcast_if_small`.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ REGISTRY_BROADCAST_ROWS = 200_000
 def broadcast_if_small(df: DataFrame, max_rows: int = REGISTRY_BROADCAST_ROWS) -> DataFrame:
     """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    One cheap count of the small side is the price of a proven size bound.
+    The check costs one small job (a count of at most ``max_rows + 1`` rows).
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
@@ -26,10 +31,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = REGISTRY_BROADCAST_ROWS) -
 def with_registry(payments: DataFrame, municipalities: DataFrame, columns=("municipality_name", "state")) -> DataFrame:
     """Payments whose code is registered, with the registry's name and state added."""
     registry = municipalities.select("municipality_id", *columns)
-    return payments.join(broadcast_if_small(registry), "municipality_id", "inner")
+    return payments.join(registry, "municipality_id", "inner")
 
 
 def registered_only(payments: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """Payments whose code is registered, without adding columns (a broadcast semi-join)."""
-    codes = municipalities.select("municipality_id")
-    return payments.join(broadcast_if_small(codes), "municipality_id", "left_semi")
+    """Payments whose code is registered, without adding columns (a semi-join on the registry)."""
+    return payments.join(municipalities.select("municipality_id"), "municipality_id", "left_semi")

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civitas.functions.joins import broadcast_if_small
 from civitas.schemas import MUNICIPALITY_COLUMNS, PAYMENT_COLUMNS
 
 
@@ -139,7 +140,7 @@ def rekey_cascade(municipalities: DataFrame, payments: DataFrame, mapping: DataF
         .cast("bigint")
         .alias("moved_payments"),
     )
-    lookup = F.broadcast(applied)
+    lookup = broadcast_if_small(applied)
     new_municipalities = (
         municipalities.join(lookup, "municipality_id", "left")
         .withColumn("municipality_id", F.coalesce("new_municipality_id", "municipality_id"))

@@ -1,7 +1,7 @@
 """From raw staging rows to typed registry, person and payment rows.
 
 Each job expects *good* rows (see :mod:`civitas.operators.validation`): their text has
-already been checked, so the casts here cannot fail.
+already been checked, and their values parsed once, so nothing here can fail.
 """
 
 from __future__ import annotations
@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitas.functions.columns import is_blank, parse_amount, parse_code, parse_month, parse_person_id
+from civitas.functions.columns import is_blank
+from civitas.operators.validation import typed_staging
 from civitas.schemas import MUNICIPALITY_COLUMNS, PAYMENT_COLUMNS, PERSON_COLUMNS
 
 
@@ -25,8 +26,8 @@ def extract_municipalities(good: DataFrame) -> DataFrame:
     compared by code points, exactly as written: the aggregate is a partial ``min`` per
     code, so at most one row per code and task crosses the shuffle.
     """
-    typed = good.select(
-        parse_code("municipality_id").alias("municipality_id"),
+    typed = typed_staging(good).select(
+        F.col("parsed_municipality_id").alias("municipality_id"),
         F.struct("municipality_name", "state").alias("spelling"),
     )
     chosen = typed.groupBy("municipality_id").agg(F.min("spelling").alias("spelling"))
@@ -38,8 +39,8 @@ def extract_persons(good: DataFrame) -> DataFrame:
 
     A null tax id sorts before every value and the empty string before every other value.
     """
-    typed = with_person(good).select(
-        parse_person_id("person_id").alias("person_id"),
+    typed = with_person(typed_staging(good)).select(
+        F.col("parsed_person_id").alias("person_id"),
         F.struct("person_name", "tax_id").alias("spelling"),
     )
     chosen = typed.groupBy("person_id").agg(F.min("spelling").alias("spelling"))
@@ -48,12 +49,12 @@ def extract_persons(good: DataFrame) -> DataFrame:
 
 def extract_payments(good: DataFrame) -> DataFrame:
     """Typed payments, one per raw row with a person, repeated rows kept; no shuffle."""
-    return with_person(good).select(
-        parse_month("competence_month").alias("competence_month"),
-        parse_month("reference_month").alias("reference_month"),
-        parse_code("municipality_id").alias("municipality_id"),
-        parse_person_id("person_id").alias("person_id"),
-        parse_amount("amount").alias("amount"),
+    return with_person(typed_staging(good)).select(
+        F.col("parsed_competence_month").alias("competence_month"),
+        F.col("parsed_reference_month").alias("reference_month"),
+        F.col("parsed_municipality_id").alias("municipality_id"),
+        F.col("parsed_person_id").alias("person_id"),
+        F.col("parsed_amount").alias("amount"),
     )
 
 

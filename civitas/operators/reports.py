@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitas.functions.columns import exact_ratio_round, in_year, month_label
-from civitas.functions.joins import broadcast_if_small, registered_only, with_registry
+from civitas.functions.joins import registered_only, with_registry
 from civitas.schemas import TOTAL
 
 DEFAULT_YEAR = 2024
@@ -119,7 +119,7 @@ def monthly_change_vs_state(
     of means is cross-multiplied into sums and code counts.
     """
     registry = municipalities.where(F.col("state") == state).select("municipality_id", "municipality_name")
-    paid = payments.where(in_year("reference_month", year)).join(broadcast_if_small(registry), "municipality_id")
+    paid = payments.where(in_year("reference_month", year)).join(registry, "municipality_id")
     city_series = (
         paid.where(F.col("municipality_name") == city)
         .groupBy("reference_month")
@@ -162,7 +162,7 @@ def continuous_dependency(
     codes = municipalities.where((F.col("municipality_name") == city) & (F.col("state") == state)).select(
         "municipality_id"
     )
-    paid = payments.where(in_year("reference_month", year)).join(broadcast_if_small(codes), "municipality_id", "left_semi")
+    paid = payments.where(in_year("reference_month", year)).join(codes, "municipality_id", "left_semi")
     per_person = paid.groupBy("person_id").agg(F.count_distinct("reference_month").alias("months_paid"))
     totals = per_person.agg(
         F.count(F.lit(1)).alias("total_beneficiaries"),
@@ -240,7 +240,7 @@ def capital_vs_interior(
 ) -> DataFrame:
     """Spending and beneficiaries in a state's capital (by exact name) against the rest."""
     registry = municipalities.where(F.col("state") == state).select("municipality_id", "municipality_name")
-    paid = payments.where(in_year("reference_month", year)).join(broadcast_if_small(registry), "municipality_id")
+    paid = payments.where(in_year("reference_month", year)).join(registry, "municipality_id")
     location = F.when(F.col("municipality_name") == capital, F.lit("capital")).otherwise(F.lit("interior"))
     return paid.groupBy(location.alias("location")).agg(
         _total().alias("total_amount"),

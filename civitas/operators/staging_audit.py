@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civitas.functions.columns import parse_code, parse_person_id
-from civitas.functions.joins import broadcast_if_small
 from civitas.operators.load import with_person
+from civitas.operators.validation import typed_staging
 from civitas.schemas import STAGING_COLUMNS
 
 _SPACES = re.compile(r"\s+")
@@ -49,11 +48,8 @@ def staging_person_conflicts(good: DataFrame) -> DataFrame:
 
     A null tax id is one value of its own, distinct from the empty string.
     """
-    keyed = with_person(good).select(
-        parse_person_id("person_id").alias("person_id"),
-        "person_name",
-        # Count a null tax id as a value: the struct itself stays non-null.
-        "tax_id",
+    keyed = with_person(typed_staging(good)).select(
+        F.col("parsed_person_id").alias("person_id"), "person_name", "tax_id"
     )
     found = _conflicts(keyed, "person_id", "person_name", "tax_id")
     return found.select(
@@ -67,7 +63,9 @@ def staging_person_conflicts(good: DataFrame) -> DataFrame:
 
 def staging_municipality_conflicts(good: DataFrame) -> DataFrame:
     """Codes arriving with several (name, state) pairs, and the pair the load keeps."""
-    keyed = good.select(parse_code("municipality_id").alias("municipality_id"), "municipality_name", "state")
+    keyed = typed_staging(good).select(
+        F.col("parsed_municipality_id").alias("municipality_id"), "municipality_name", "state"
+    )
     found = _conflicts(keyed, "municipality_id", "municipality_name", "state")
     return found.select(
         "municipality_id",
@@ -90,8 +88,8 @@ def staging_name_mismatches(good: DataFrame, municipalities: DataFrame) -> DataF
     Spellings are first reduced to distinct (code, name, state) with their counts, so the
     normalising function runs once per spelling rather than once per raw row.
     """
-    spellings = good.groupBy(
-        parse_code("municipality_id").alias("municipality_id"),
+    spellings = typed_staging(good).groupBy(
+        F.col("parsed_municipality_id").alias("municipality_id"),
         F.col("municipality_name").alias("staging_name"),
         F.col("state").alias("staging_state"),
     ).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
@@ -100,7 +98,7 @@ def staging_name_mismatches(good: DataFrame, municipalities: DataFrame) -> DataF
         F.col("municipality_name").alias("registry_name"),
         F.col("state").alias("registry_state"),
     )
-    joined = spellings.join(broadcast_if_small(registry), "municipality_id")
+    joined = spellings.join(registry, "municipality_id")
     differing = joined.where(
         (F.col("staging_name") != F.col("registry_name")) | (F.col("staging_state") != F.col("registry_state"))
     )

@@ -1,9 +1,10 @@
 """Rule checks on raw staging rows.
 
-Every declared rule is evaluated in one projection over the raw rows, yielding an array of
-(column, rule) violations per row. Listing the violations explodes that array; selecting the
-good rows keeps those whose array is empty. Both are narrow, shuffle-free transformations,
-so the load never needs to anti-join the batch against its own error list.
+Each raw value is parsed once (:func:`typed_staging` adds the parsed values as columns) and
+every declared rule is then a null or length test on the raw and parsed columns, gathered
+into an array of (column, rule) violations per row. Listing the violations explodes that
+array; selecting the good rows keeps those whose array is empty. Both are narrow,
+shuffle-free steps, so the load never anti-joins the batch against its own error list.
 """
 
 from __future__ import annotations
@@ -26,18 +27,38 @@ BAD_VALUE = "bad_value"
 
 VIOLATION_COLUMNS = STAGING_COLUMNS + ("column_name", "rule")
 
+# Parsed values carried next to the raw text: (parsed column, raw column, parser).
+PARSED = (
+    ("parsed_competence_month", "competence_month", parse_month),
+    ("parsed_reference_month", "reference_month", parse_month),
+    ("parsed_municipality_id", "municipality_id", parse_code),
+    ("parsed_person_id", "person_id", parse_person_id),
+    ("parsed_amount", "amount", parse_amount),
+)
+PARSED_COLUMNS = tuple(p[0] for p in PARSED)
+
+
+def typed_staging(staging: DataFrame) -> DataFrame:
+    """The raw columns plus each value parsed to its type (null where it does not parse)."""
+    if set(PARSED_COLUMNS) <= set(staging.columns):
+        return staging
+    return staging.select(*STAGING_COLUMNS, *[parser(raw).alias(name) for name, raw, parser in PARSED])
+
 
 def _violation(condition: Column, column: str, rule: str) -> Column:
     return F.when(condition, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
 
 
+def _unparsed(raw: str, parsed: str) -> Column:
+    return F.col(raw).isNotNull() & F.col(parsed).isNull()
+
+
 def _rules() -> list[Column]:
     c = F.col
-    person_present = ~is_blank("person_id")
     rules = [
         # Checked on every row.
         _violation(c("municipality_id").isNull(), "municipality_id", MISSING),
-        _violation(c("municipality_id").isNotNull() & parse_code("municipality_id").isNull(), "municipality_id", BAD_VALUE),
+        _violation(_unparsed("municipality_id", "parsed_municipality_id"), "municipality_id", BAD_VALUE),
         _violation(c("municipality_name").isNull(), "municipality_name", MISSING),
         _violation(F.length("municipality_name") > MAX_MUNICIPALITY_NAME, "municipality_name", TOO_LONG),
         _violation(c("state").isNull(), "state", MISSING),
@@ -45,42 +66,42 @@ def _rules() -> list[Column]:
     ]
     # Checked only when the row names a person.
     person_rules = [
-        _violation(parse_person_id("person_id").isNull(), "person_id", BAD_VALUE),
+        _violation(c("parsed_person_id").isNull(), "person_id", BAD_VALUE),
         _violation(c("person_name").isNull(), "person_name", MISSING),
         _violation(F.length("person_name") > MAX_PERSON_NAME, "person_name", TOO_LONG),
         _violation(F.length("tax_id") > MAX_TAX_ID, "tax_id", TOO_LONG),
         _violation(c("competence_month").isNull(), "competence_month", MISSING),
-        _violation(c("competence_month").isNotNull() & parse_month("competence_month").isNull(), "competence_month", BAD_VALUE),
+        _violation(_unparsed("competence_month", "parsed_competence_month"), "competence_month", BAD_VALUE),
         _violation(c("reference_month").isNull(), "reference_month", MISSING),
-        _violation(c("reference_month").isNotNull() & parse_month("reference_month").isNull(), "reference_month", BAD_VALUE),
+        _violation(_unparsed("reference_month", "parsed_reference_month"), "reference_month", BAD_VALUE),
         _violation(c("amount").isNull(), "amount", MISSING),
-        _violation(c("amount").isNotNull() & parse_amount("amount").isNull(), "amount", BAD_VALUE),
+        _violation(_unparsed("amount", "parsed_amount"), "amount", BAD_VALUE),
     ]
-    rules += [F.when(person_present, r) for r in person_rules]
-    return rules
-
-
-def violations() -> Column:
-    """Array of ``struct(column_name, rule)`` listing every rule the row breaks."""
-    return F.array_compact(F.array(*_rules()))
+    person_present = ~is_blank("person_id")
+    return rules + [F.when(person_present, r) for r in person_rules]
 
 
-def is_good_row() -> Column:
-    """True when a raw row breaks no rule."""
-    return F.size(violations()) == 0
+def checked_staging(staging: DataFrame) -> DataFrame:
+    """Raw columns, parsed values and ``violations``, an array of ``struct(column_name, rule)``."""
+    typed = typed_staging(staging)
+    if "violations" in typed.columns:
+        return typed
+    return typed.withColumn("violations", F.array_compact(F.array(*_rules())))
 
 
 def check_staging_columns(staging: DataFrame) -> DataFrame:
     """One row per raw row occurrence, column and broken rule, carrying the nine raw values."""
-    exploded = staging.select(*STAGING_COLUMNS, F.explode(violations()).alias("v"))
+    exploded = checked_staging(staging).select(*STAGING_COLUMNS, F.explode("violations").alias("v"))
     return exploded.select(*STAGING_COLUMNS, "v.column_name", "v.rule")
 
 
 def good_rows(staging: DataFrame) -> DataFrame:
-    """Raw rows that break no rule, unchanged."""
-    return staging.where(is_good_row())
+    """Rows that break no rule: the raw values with their parsed values."""
+    checked = checked_staging(staging)
+    return checked.where(F.size("violations") == 0).drop("violations")
 
 
 def bad_rows(staging: DataFrame) -> DataFrame:
     """Raw rows that break at least one rule, unchanged (what the load quarantines)."""
-    return staging.where(~is_good_row())
+    checked = checked_staging(staging)
+    return checked.where(F.size("violations") > 0).select(*STAGING_COLUMNS)

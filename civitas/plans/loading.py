@@ -12,9 +12,10 @@ from civitas.operators.load import (
     extract_persons,
     new_keys,
 )
-from civitas.operators.validation import bad_rows, check_staging_columns, good_rows
+from civitas.operators.validation import bad_rows, check_staging_columns, checked_staging, good_rows
 from civitas.plans import storage
 from civitas.schemas import MUNICIPALITY_COLUMNS, PERSON_COLUMNS
+from civitas.session import ensure_checkpoint_dir
 from civitas.sources.tables import read_table, table_path
 
 
@@ -22,6 +23,16 @@ class BadBatchError(ValueError):
     """A raw batch broke declared rules and the load ran without quarantine."""
 
 
+def checked_once(spark: SparkSession, staging: DataFrame) -> DataFrame:
+    """Parse and check the batch once and keep the result in the checkpoint folder.
+
+    Every later step (quarantine, registry, persons, payments) reads this checkpoint instead
+    of parsing the raw text again, and a lost executor recomputes nothing before it.
+    """
+    ensure_checkpoint_dir(spark)
+    return checked_staging(staging).checkpoint(eager=True)
+
+
 def _refuse_bad_rows(staging: DataFrame) -> None:
     sample = check_staging_columns(staging).limit(5).collect()
     if sample:
@@ -39,11 +50,12 @@ def rebuild_curated_tables(
     quarantine table and take no part in the load. Payment ids are assigned right after the
     scan, with no shuffle, so a retried task reproduces them. Returns the written payments.
     """
+    checked = checked_once(spark, staging)
     if not quarantine:
-        _refuse_bad_rows(staging)
-    good = good_rows(staging)
+        _refuse_bad_rows(checked)
+    good = good_rows(checked)
     load_id = 0
-    storage.write_quarantine(bad_rows(staging), root, load_id, replace_all=True)
+    storage.write_quarantine(bad_rows(checked), root, load_id, replace_all=True)
     extract_municipalities(good).write.mode("overwrite").parquet(table_path(root, "municipalities"))
     extract_persons(good).write.mode("overwrite").parquet(table_path(root, "persons"))
     storage.write_payments(assign_payment_ids(extract_payments(good), after=0), root, load_id, replace_all=True)
@@ -64,8 +76,9 @@ def append_payment_batch(
     """
     if load_id is None:
         load_id = storage.next_load_id(spark, root)
-    good = good_rows(staging)
-    storage.write_quarantine(bad_rows(staging), root, load_id)
+    checked = checked_once(spark, staging)
+    good = good_rows(checked)
+    storage.write_quarantine(bad_rows(checked), root, load_id)
 
     stored_municipalities = read_table(spark, root, "municipalities")
     added_municipalities = new_keys(stored_municipalities, extract_municipalities(good), "municipality_id")

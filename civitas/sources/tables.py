@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civitas.schemas import MUNICIPALITIES, PAYMENT_COLUMNS, PERSONS, STORED_PAYMENTS
+from civitas.schemas import MUNICIPALITIES, PAYMENT_COLUMNS, PAYMENTS, PERSONS, STAGING, STORED_PAYMENTS
 
 TABLE_NAMES = ("municipalities", "persons", "payments")
 
@@ -38,11 +39,36 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         return spark.read.schema(PERSONS).parquet(path)
     if name == "payments":
         if path.endswith(".parquet"):
-            return spark.read.parquet(path).select(*PAYMENT_COLUMNS)
+            return spark.read.schema(PAYMENTS).parquet(path)
         return spark.read.schema(STORED_PAYMENTS).parquet(path).select(*PAYMENT_COLUMNS)
+    if name == "payment_rows":
+        return spark.read.schema(STAGING).parquet(path)
     return spark.read.parquet(path)
 
 
-def scan_tables(spark: SparkSession, root: str) -> Tables:
-    """Read the curated tables under ``root``; scans are lazy, so filters reach Parquet."""
-    return Tables(*(read_table(spark, root, name) for name in TABLE_NAMES))
+class TableRoot:
+    """The curated tables under a root, each opened on first use.
+
+    Has the same attributes as :class:`Tables`; a job that reads only the payments and the
+    registry never lists or opens the person table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    @cached_property
+    def municipalities(self) -> DataFrame:
+        return read_table(self.spark, self.root, "municipalities")
+
+    @cached_property
+    def persons(self) -> DataFrame:
+        return read_table(self.spark, self.root, "persons")
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return read_table(self.spark, self.root, "payments")
+
+
+def scan_tables(spark: SparkSession, root: str) -> TableRoot:
+    """The curated tables under ``root``; scans are lazy, so filters reach Parquet."""
+    return TableRoot(spark, root)

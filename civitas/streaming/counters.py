@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civitas.functions.joins import broadcast_if_small
 from civitas.schemas import PAYMENTS, TOTAL
 
 
@@ -45,9 +44,9 @@ def beneficiary_counts_stream(payments: DataFrame, municipalities: DataFrame) ->
     """Distinct persons per registered code over a payment stream.
 
     Each (code, person) pair passes the deduplication once, ever; the count per code then
-    only rises. The registry is a static, size-checked broadcast side of a semi-join.
+    only rises. The registry is the static side of a semi-join, broadcast by the planner.
     """
-    codes = broadcast_if_small(municipalities.select("municipality_id"))
+    codes = municipalities.select("municipality_id")
     pairs = payments.select("municipality_id", "person_id").join(codes, "municipality_id", "left_semi")
     return (
         pairs.dropDuplicates(["municipality_id", "person_id"])
@@ -75,7 +74,7 @@ def stream_beneficiary_counts(
 
 def state_month_totals_stream(payments: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Payments and spending per state and reference month over a payment stream."""
-    registry = broadcast_if_small(municipalities.select("municipality_id", "state"))
+    registry = municipalities.select("municipality_id", "state")
     return (
         payments.join(registry, "municipality_id")
         .groupBy("state", "reference_month")
