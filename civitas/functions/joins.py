@@ -28,6 +28,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = REGISTRY_BROADCAST_ROWS) -
     return F.broadcast(df) if n <= max_rows else df
 
 
+def registry_is_small(municipalities: DataFrame, max_rows: int = REGISTRY_BROADCAST_ROWS) -> bool:
+    """True when the registry has at most ``max_rows`` rows, which bounds any per-code table."""
+    return municipalities.select("municipality_id").limit(max_rows + 1).count() <= max_rows
+
+
 def with_registry(payments: DataFrame, municipalities: DataFrame, columns=("municipality_name", "state")) -> DataFrame:
     """Payments whose code is registered, with the registry's name and state added."""
     registry = municipalities.select("municipality_id", *columns)

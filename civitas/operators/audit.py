@@ -1,8 +1,8 @@
 """Audit views of beneficiaries and payments: repeats, movers, tenure, largest totals.
 
-Per-person views partition the payments once by ``person_id``; every aggregate that
-follows groups by keys that include the person, so it runs inside those partitions
-without another shuffle. Person keys are spread evenly, unlike municipality codes.
+Every per-person view is a grouped aggregate with map-side partial aggregation, so even a
+single id holding a large share of the rows (a data error such as a placeholder id) is
+combined inside each task before the shuffle rather than sent whole to one task.
 """
 
 from __future__ import annotations
@@ -28,8 +28,7 @@ def duplicate_payments(payments: DataFrame) -> DataFrame:
 
 
 def _by_person(payments: DataFrame, year: int | None) -> DataFrame:
-    scoped = payments if year is None else payments.where(in_year("reference_month", year))
-    return scoped.repartition("person_id")
+    return payments if year is None else payments.where(in_year("reference_month", year))
 
 
 def multi_municipality_persons(payments: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -104,15 +104,11 @@ def continuous_dependency_all_municipalities(
 ) -> DataFrame:
     """For every code, the share of its beneficiaries paid in exactly ``months`` months.
 
-    The payments are partitioned once by (code, person); the distinct months per person and
-    the per-person counts are then computed inside those partitions, and only the per-code
-    partial counts cross the final shuffle.
+    Distinct months are counted per (code, person), a key that spreads the busiest
+    municipality over many tasks; only per-code partial counts cross the final shuffle.
     """
     paid = registered_only(payments.where(in_year("reference_month", year)), municipalities)
-    clustered = paid.select("municipality_id", "person_id", "reference_month").repartition(
-        "municipality_id", "person_id"
-    )
-    per_person = clustered.groupBy("municipality_id", "person_id").agg(
+    per_person = paid.groupBy("municipality_id", "person_id").agg(
         F.count_distinct("reference_month").alias("months_paid")
     )
     totals = per_person.groupBy("municipality_id").agg(
@@ -127,19 +123,16 @@ def continuous_dependency_all_municipalities(
 def new_and_lost_beneficiaries(payments: DataFrame, municipalities: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Per code and calendar month of a year: beneficiaries, first-timers and those lost.
 
-    Distinct (code, person, month) triples are formed inside partitions clustered by
-    (code, person), where a window gives each triple the person's first month at that code
-    and their next paid month. Each triple then votes once for its own month (paid, and
-    new if it is the first) and once for the following month when the person is not paid
-    then (lost). History from any earlier period counts; months after the year are unused.
+    Distinct (code, person, month) triples come from a grouped aggregate (combined map-side,
+    so repeated payments never pile up in one task). A window over each (code, person),
+    which holds at most one row per month, gives each triple the person's first month at
+    that code and their next paid month. Each triple then votes once for its own month
+    (paid, and new if it is the first) and once for the following month when the person is
+    not paid then (lost). History from any earlier period counts; later months are unused.
     """
     history = payments.where(F.col("reference_month") < F.lit(dt.date(year + 1, 1, 1)))
     paid = registered_only(history, municipalities)
-    triples = (
-        paid.select("municipality_id", "person_id", "reference_month")
-        .repartition("municipality_id", "person_id")
-        .dropDuplicates(["municipality_id", "person_id", "reference_month"])
-    )
+    triples = paid.select("municipality_id", "person_id", "reference_month").distinct()
     by_person = Window.partitionBy("municipality_id", "person_id")
     ordered = by_person.orderBy("reference_month")
     marked = triples.select(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitas.functions.columns import exact_ratio_round, in_year, month_label
-from civitas.functions.joins import registered_only, with_registry
+from civitas.functions.joins import registered_only, registry_is_small, with_registry
 from civitas.schemas import TOTAL
 
 DEFAULT_YEAR = 2024
@@ -187,14 +187,18 @@ def payment_outliers(
     """Payments of a year above ``factor`` times their municipality's mean payment that year.
 
     The mean includes the payment itself and payments of unknown persons. The test is exact:
-    ``amount * count > factor * sum``. The per-code aggregate has one row per code, so the
-    join back is a broadcast (AQE sees its runtime size); the person lookup happens last,
-    on the few outliers only.
+    ``amount * count > factor * sum``. Only registered codes can appear in the result, so
+    the per-code aggregate holds at most one row per registry row; once the registry's
+    size is checked that aggregate is broadcast back to the payments, which are never
+    shuffled by code (one code holds a tenth of them). The person lookup happens last, on
+    the few outliers only.
     """
-    year_payments = payments.where(in_year("reference_month", year))
+    year_payments = registered_only(payments.where(in_year("reference_month", year)), municipalities)
     stats = year_payments.groupBy("municipality_id").agg(
         F.sum("amount").alias("code_sum"), F.count(F.lit(1)).alias("code_payments")
     )
+    if registry_is_small(municipalities):
+        stats = F.broadcast(stats)
     factor_lit = F.lit(Decimal(str(factor)))
     flagged = year_payments.join(stats, "municipality_id").where(
         F.col("amount") * F.col("code_payments") > factor_lit * F.col("code_sum")
