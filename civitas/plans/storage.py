@@ -45,8 +45,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_payments(payments: DataFrame, root: str, load_id: int, replace_all: bool = False) -> None:
-    """Write one load's payments; ``replace_all`` drops every earlier load (a rebuild)."""
-    stored = payments.select(*PAYMENT_COLUMNS).withColumn("load_id", F.lit(int(load_id)).cast("bigint"))
+    """Write one load's payments; ``replace_all`` drops every earlier load (a rebuild).
+
+    A batch holds mostly one reference month plus a tail of late months. Written straight
+    from the scan, every task would open one file per month it touches; the rebalance hint
+    lets adaptive execution group rows by month into partitions of a sensible size first
+    (splitting the big month, merging the small ones), so each load adds few, well-sized
+    files. Ids are assigned before this shuffle, so they do not depend on it.
+    """
+    stored = (
+        payments.select(*PAYMENT_COLUMNS)
+        .withColumn("load_id", F.lit(int(load_id)).cast("bigint"))
+        .hint("rebalance", "reference_month")
+    )
     (
         stored.write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
