@@ -266,3 +266,39 @@ def unpaid_municipalities(municipalities: DataFrame, payments: DataFrame, year:
     )
 
 
+
+
+def benefit_changes_by_state(payments: DataFrame, municipalities: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per state and month of a year: how many beneficiaries received more, less or the same.
+
+    A person's amount for a month is the sum of their payments for that reference month in
+    the state (repeats included). It is compared with their amount for the previous
+    calendar month in the same state; persons paid in only one of the two months are not
+    compared. The window runs over each (state, person), which holds at most one row per
+    month, after a grouped aggregate that combines repeated payments map-side.
+    """
+    history = payments.where(
+        (F.col("reference_month") >= F.lit(dt.date(year - 1, 12, 1))) & (F.col("reference_month") < F.lit(dt.date(year + 1, 1, 1)))
+    )
+    paid = with_registry(history, municipalities, ("state",))
+    per_month = paid.groupBy("state", "person_id", "reference_month").agg(F.sum("amount").alias("month_amount"))
+    w = Window.partitionBy("state", "person_id").orderBy("reference_month")
+    compared = (
+        per_month.select(
+            "state",
+            "reference_month",
+            "month_amount",
+            F.lag("reference_month").over(w).alias("previous_month"),
+            F.lag("month_amount").over(w).alias("previous_amount"),
+        )
+        .where(F.col("previous_month") == F.add_months("reference_month", -1))
+        .where(in_year("reference_month", year))
+    )
+    delta = F.col("month_amount") - F.col("previous_amount")
+    return compared.groupBy("state", F.col("reference_month").alias("month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("persons_compared"),
+        F.count_if(delta > 0).cast("bigint").alias("increased"),
+        F.count_if(delta < 0).cast("bigint").alias("decreased"),
+        F.count_if(delta == 0).cast("bigint").alias("unchanged"),
+        F.sum(delta).cast(TOTAL).alias("net_change"),
+    )

@@ -413,3 +413,28 @@ def municipality_profiles_all(payments: DataFrame, municipalities: DataFrame, ye
     """
     per_code = payments.where(in_year("reference_month", year)).groupBy("municipality_id").agg(*_profile_aggregates())
     return with_registry(per_code, municipalities).select("municipality_id", *PROFILE_COLUMNS)
+
+
+def municipality_rank_within_state(payments: DataFrame, municipalities: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Every paid code ranked inside its state by distinct beneficiaries in a year.
+
+    rank counts the codes of the state with strictly more beneficiaries (ties share a rank);
+    spending_share_pct is the code's share of the state's spending that year. The window
+    partitions one row per code by state, so no partition exceeds a state's codes.
+    """
+    per_code = payments.where(in_year("reference_month", year)).groupBy("municipality_id").agg(
+        F.count_distinct("person_id").cast("bigint").alias("beneficiaries"), _total().alias("total_amount")
+    )
+    named = with_registry(per_code, municipalities)
+    by_state = Window.partitionBy("state")
+    return named.select(
+        "state",
+        "municipality_id",
+        "municipality_name",
+        "beneficiaries",
+        "total_amount",
+        F.rank().over(by_state.orderBy(F.col("beneficiaries").desc())).cast("int").alias("rank"),
+        (F.col("total_amount").cast("double") * 100.0 / F.sum("total_amount").over(by_state).cast("double")).alias(
+            "spending_share_pct"
+        ),
+    )

@@ -303,3 +303,16 @@ def staging_duplicate_rows(spark, root) -> DataFrame:
 
 def staging_name_mismatches(spark, root) -> DataFrame:
     return staging_audit.staging_name_mismatches(good_rows(_raw(spark, root)), _t(spark, root).municipalities)
+
+
+# Further views -------------------------------------------------------------------------
+
+
+def benefit_changes_by_state(spark, root, year: int = DEFAULT_YEAR) -> DataFrame:
+    t = _t(spark, root)
+    return monthly.benefit_changes_by_state(t.payments, t.municipalities, year)
+
+
+def municipality_rank_within_state(spark, root, year: int = DEFAULT_YEAR) -> DataFrame:
+    t = _t(spark, root)
+    return reports.municipality_rank_within_state(t.payments, t.municipalities, year)

@@ -187,3 +187,17 @@ def test_new_and_lost(tables):
     assert got[(10, D(2024, 7, 1))] == (0, 0, 1)
     assert got[(11, D(2024, 6, 1))] == (1, 1, 0)
     assert (10, D(2024, 4, 1)) not in got
+
+
+def test_benefit_changes_compare_consecutive_months_only(tables):
+    got = {(r[0], r[1]): r[2:] for r in rows(monthly.benefit_changes_by_state(tables.payments, tables.municipalities, 2024))}
+    assert got == {
+        ("AA", D(2024, 1, 1)): (1, 0, 0, 1, Decimal("0.00")),
+        ("AA", D(2024, 2, 1)): (1, 0, 0, 1, Decimal("0.00")),
+    }
+
+
+def test_rank_within_state(tables):
+    got = sorted(rows(reports.municipality_rank_within_state(tables.payments, tables.municipalities, 2024)))
+    assert [(r[0], r[1], r[3], r[5]) for r in got] == [("AA", 10, 2, 1), ("AA", 11, 1, 2), ("BB", 20, 1, 1)]
+    assert got[0][6] == pytest.approx(80.0) and got[2][6] == pytest.approx(100.0)

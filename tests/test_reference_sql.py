@@ -68,6 +68,8 @@ READ_ONLY = {
     "staging_municipality_conflicts": jobs.staging_municipality_conflicts,
     "staging_duplicate_rows": jobs.staging_duplicate_rows,
     "staging_name_mismatches": jobs.staging_name_mismatches,
+    "benefit_changes_by_state": jobs.benefit_changes_by_state,
+    "municipality_rank_within_state": jobs.municipality_rank_within_state,
 }
 
 SQL = reference_sql(city=CITY, state=STATE, code=CODE, person=PERSON)
