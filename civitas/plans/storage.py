@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,10 +38,11 @@ def _path(root: str, name: str) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table exists at ``path`` (opening one lists its files, no job runs)."""
     try:
-        spark.read.format("parquet").load(path).limit(0).collect()
+        spark.read.schema(LOADS).parquet(path)
         return True
-    except Exception:
+    except AnalysisException:
         return False
 
 
