@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Settings every job benefits from: adaptive execution re-plans joins and partition counts
 # from runtime sizes and splits skewed shuffle partitions (one municipality holds about a
 # tenth of all payments); decimal arithmetic stays ANSI so bad casts fail loudly.
@@ -15,9 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Streaming counters keep one state entry per (municipality, person) pair ever seen.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+    # Checkpointed intermediate data (the checked raw batch of a load) is removed once unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -66,3 +68,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def use_rocksdb_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) rather than in the JVM heap.
+
+    The choice is recorded in a query's checkpoint, so a query must keep it across restarts.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civitas.schemas import PAYMENTS, TOTAL
+from civitas.session import use_rocksdb_state_store
 
 
 def read_payment_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,6 +32,7 @@ def _overwrite_sink(path: str):
 
 
 def _start(result: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    use_rocksdb_state_store(result.sparkSession)
     writer = (
         result.writeStream.outputMode("complete")
         .foreachBatch(_overwrite_sink(sink_path))
