@@ -116,7 +116,17 @@ def read_stored_payments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ids_start_after(spark: SparkSession, root: str, load_id: int) -> int:
-    """Largest payment id written by any other load (0 when there is none)."""
+    """Largest payment id written by any other load (0 when there is none).
+
+    Read from the load log; a root whose payments were written without a log (by another
+    tool) falls back to one scan of the stored ids.
+    """
+    if not _exists(spark, _path(root, "loads")):
+        payments_path = _path(root, "payments")
+        if not _exists(spark, payments_path):
+            return 0
+        value = spark.read.parquet(payments_path).agg(F.max("payment_id")).first()[0]
+        return int(value or 0)
     value = read_loads(spark, root).where(F.col("load_id") != int(load_id)).agg(F.max("max_payment_id")).first()[0]
     return int(value or 0)
 
