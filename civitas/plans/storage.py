@@ -118,8 +118,9 @@ def read_stored_payments(spark: SparkSession, root: str) -> DataFrame:
 def ids_start_after(spark: SparkSession, root: str, load_id: int) -> int:
     """Largest payment id written by any other load (0 when there is none).
 
-    Read from the load log; a root whose payments were written without a log (by another
-    tool) falls back to one scan of the stored ids.
+    Read from the load log; a root whose payments were written without a log falls back to
+    one scan of the stored ids. (Payments must be in this module's layout, partitioned by
+    reference month and load, for a load to add partitions next to them.)
     """
     if not _exists(spark, _path(root, "loads")):
         payments_path = _path(root, "payments")

@@ -160,3 +160,16 @@ def test_staging_files_round_trip(spark, tmp_path):
     got = sorted(tuple(r) for r in read_staging(spark, str(folder)).collect())
     expected = sorted(tuple(None if v in (None, "") else v for v in row) for row in rows)
     assert got == expected
+
+
+def test_append_to_tables_without_a_load_log_starts_above_stored_ids(spark, tmp_path):
+    root = str(tmp_path / "tables")
+    stored = rebuild_curated_tables(spark, staging_frame(spark, HAND_WORKED), root)
+    plain = str(tmp_path / "plain")
+    t = scan_tables(spark, root)
+    t.municipalities.write.parquet(f"{plain}/municipalities")
+    t.persons.write.parquet(f"{plain}/persons")
+    shifted = stored.withColumn("payment_id", F.col("payment_id") + 1_000_000)
+    storage.write_payments(shifted, plain, load_id=0, replace_all=True)
+    appended = append_payment_batch(spark, staging_frame(spark, HAND_WORKED[:2]), plain)
+    assert appended.agg(F.min("payment_id")).first()[0] > shifted.agg(F.max("payment_id")).first()[0]
