@@ -133,7 +133,13 @@ def ids_start_after(spark: SparkSession, root: str, load_id: int) -> int:
 
 
 def next_load_id(spark: SparkSession, root: str) -> int:
-    value = read_loads(spark, root).agg(F.max("load_id")).first()[0]
+    """One more than the largest load id in the log, or among stored payments without a log."""
+    if _exists(spark, _path(root, "loads")):
+        value = read_loads(spark, root).agg(F.max("load_id")).first()[0]
+    elif _exists(spark, _path(root, "payments")):
+        value = read_stored_payments(spark, root).agg(F.max("load_id")).first()[0]
+    else:
+        value = None
     return 0 if value is None else int(value) + 1
 
 
