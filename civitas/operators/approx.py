@@ -52,12 +52,14 @@ def estimate_distinct(df: DataFrame, keys: Sequence[str], value: str, exact_belo
 
 
 def approx_beneficiaries_by_state_month(payments: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Estimated distinct beneficiaries per state and reference month, over all periods."""
     paid = with_registry(payments, municipalities, ("state",)).select("state", "reference_month", "person_id")
     estimated = estimate_distinct(paid, ["state", "reference_month"], "person_id")
     return estimated.withColumnRenamed("estimate", "beneficiaries_estimate")
 
 
 def approx_beneficiaries_by_municipality(payments: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Estimated distinct beneficiaries of every registered code (exactly 0 where unpaid)."""
     paid = registered_only(payments, municipalities).select("municipality_id", "person_id")
     estimates = estimate_distinct(paid, ["municipality_id"], "person_id")
     return (
@@ -73,6 +75,11 @@ def approx_amount_quantiles_by_state(
     year: int = DEFAULT_YEAR,
     quantiles: Sequence[float] = DEFAULT_QUANTILES,
 ) -> DataFrame:
+    """Approximate quantiles of a year's payment amounts per state, one row per quantile.
+
+    Each returned amount is one of the state's amounts, within 1/``QUANTILE_ACCURACY`` of
+    the requested rank, and amounts never decrease as the quantile grows.
+    """
     qs = [float(q) for q in quantiles]
     paid = with_registry(payments.where(in_year("reference_month", year)), municipalities, ("state",))
     sketched = paid.groupBy("state").agg(

@@ -70,10 +70,12 @@ def new_keys(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
 
 
 def merge_new_municipalities(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The stored registry unchanged, plus incoming codes it lacks."""
     return insert_if_absent(stored.select(*MUNICIPALITY_COLUMNS), incoming.select(*MUNICIPALITY_COLUMNS), "municipality_id")
 
 
 def merge_new_persons(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The stored persons unchanged, plus incoming social ids they lack."""
     return insert_if_absent(stored.select(*PERSON_COLUMNS), incoming.select(*PERSON_COLUMNS), "person_id")
 
 
