@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitas.functions.columns import in_year, months_between_index
-from civitas.operators.reports import DEFAULT_YEAR, _total
+from civitas.functions.aggregates import total_amount
+from civitas.operators.reports import DEFAULT_YEAR
 from civitas.schemas import TOTAL
 
 PAYMENT_KEY = ("competence_month", "reference_month", "municipality_id", "person_id", "amount")
@@ -36,7 +37,7 @@ def multi_municipality_persons(payments: DataFrame, year: int = DEFAULT_YEAR) ->
     per_person = _by_person(payments, year).groupBy("person_id").agg(
         F.count_distinct("municipality_id").cast("bigint").alias("municipalities"),
         F.count(F.lit(1)).cast("bigint").alias("payments"),
-        _total().alias("total_amount"),
+        total_amount().alias("total_amount"),
         F.min("reference_month").alias("first_month"),
         F.max("reference_month").alias("last_month"),
     )
@@ -49,7 +50,7 @@ def same_month_repeat_payments(payments: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("payments"),
         F.count_distinct("municipality_id").cast("bigint").alias("municipalities"),
         F.count_distinct("competence_month").cast("bigint").alias("competence_months"),
-        _total().alias("total_amount"),
+        total_amount().alias("total_amount"),
     )
     return grouped.where(F.col("payments") > 1)
 
@@ -61,7 +62,7 @@ def beneficiary_tenure(payments: DataFrame, year: int = DEFAULT_YEAR) -> DataFra
         F.max("reference_month").alias("last_month"),
         F.count_distinct("reference_month").cast("bigint").alias("months_paid"),
         F.count(F.lit(1)).cast("bigint").alias("payments"),
-        _total().alias("total_amount"),
+        total_amount().alias("total_amount"),
         F.count_distinct("municipality_id").cast("bigint").alias("municipalities"),
     )
     span = months_between_index("last_month") - months_between_index("first_month") + 1
@@ -92,7 +93,7 @@ def top_beneficiaries_by_total(
     and look the names up with a broadcast semi-join of the winners.
     """
     totals = payments.where(in_year("reference_month", year)).groupBy("person_id").agg(
-        _total().alias("total_amount"), F.count(F.lit(1)).cast("bigint").alias("payments")
+        total_amount().alias("total_amount"), F.count(F.lit(1)).cast("bigint").alias("payments")
     )
     top = totals.orderBy(F.col("total_amount").desc(), "person_id").limit(k)
     if k <= MAX_COLLECTED_TOP:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from civitas.functions.columns import exact_ratio_round, in_year, month_label, months_between_index
 from civitas.functions.joins import registered_only, with_registry
-from civitas.operators.reports import DEFAULT_YEAR, _bands, _mean, _pareto, _total, _with_high_pct
+from civitas.functions.aggregates import mean_amount, pareto_shares, payment_band_counts, total_amount, with_high_pct
+from civitas.operators.reports import DEFAULT_YEAR
 from civitas.schemas import TOTAL
 
 
@@ -23,9 +24,9 @@ def state_concentration_by_month(payments: DataFrame, municipalities: DataFrame,
     """The Pareto table of spending by state, separately for each reference month of a year."""
     paid = with_registry(payments.where(in_year("reference_month", year)), municipalities, ("state",))
     totals = paid.groupBy("reference_month", "state").agg(
-        _total().alias("total_amount"), F.count_distinct("person_id").alias("beneficiaries")
+        total_amount().alias("total_amount"), F.count_distinct("person_id").alias("beneficiaries")
     )
-    share, cumulative = _pareto(totals, ["reference_month"])
+    share, cumulative = pareto_shares(["reference_month"])
     return totals.select(
         "reference_month",
         "state",
@@ -41,7 +42,7 @@ def state_month_totals(payments: DataFrame, municipalities: DataFrame) -> DataFr
     paid = with_registry(payments, municipalities, ("state",))
     return paid.groupBy("state", "reference_month").agg(
         F.count(F.lit(1)).cast("bigint").alias("payments"),
-        _total().alias("total_amount"),
+        total_amount().alias("total_amount"),
         F.count_distinct("person_id").cast("bigint").alias("beneficiaries"),
         F.count_distinct("municipality_id").cast("bigint").alias("municipalities"),
     )
@@ -56,7 +57,7 @@ def municipality_month_totals(payments: DataFrame, municipalities: DataFrame) ->
     paid = registered_only(payments, municipalities)
     return paid.groupBy("municipality_id", "reference_month").agg(
         F.count(F.lit(1)).cast("bigint").alias("payments"),
-        _total().alias("total_amount"),
+        total_amount().alias("total_amount"),
         F.count_distinct("person_id").cast("bigint").alias("beneficiaries"),
     )
 
@@ -203,7 +204,7 @@ def payment_bands_by_state(
 ) -> DataFrame:
     """Low and high payment counts in every state for a year."""
     paid = with_registry(payments.where(in_year("reference_month", year)), municipalities, ("state",))
-    return _with_high_pct(paid.groupBy("state").agg(*_bands(Decimal(str(cut)))))
+    return with_high_pct(paid.groupBy("state").agg(*payment_band_counts(Decimal(str(cut)))))
 
 
 def state_payment_stats_by_month(payments: DataFrame, municipalities: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -213,7 +214,7 @@ def state_payment_stats_by_month(payments: DataFrame, municipalities: DataFrame,
         F.count(F.lit(1)).cast("bigint").alias("payments"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
-        _mean().alias("mean_amount"),
+        mean_amount().alias("mean_amount"),
         F.stddev_samp("amount").alias("stddev_amount"),
     )
 
@@ -250,7 +251,7 @@ def payment_lag_distribution(payments: DataFrame, municipalities: DataFrame) ->
     paid = with_registry(payments, municipalities, ("state",))
     lag = (months_between_index("competence_month") - months_between_index("reference_month")).cast("int")
     return paid.groupBy("state", lag.alias("lag_months")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("payments"), _total().alias("total_amount")
+        F.count(F.lit(1)).cast("bigint").alias("payments"), total_amount().alias("total_amount")
     )
 
 

@@ -21,24 +21,15 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civitas.functions.aggregates import mean_amount, pareto_shares, payment_band_counts, total_amount, with_high_pct
 from civitas.functions.columns import exact_ratio_round, in_year, month_label
 from civitas.functions.joins import registered_only, registry_is_small, with_registry
-from civitas.schemas import TOTAL
 
 DEFAULT_YEAR = 2024
 FOCUS_STATES = ("BA", "PI", "MA", "PA", "SE")
 EXCLUDED_STATES = ("DF",)
 
 
-def _total(amount: str = "amount") -> F.Column:
-    return F.sum(amount).cast(TOTAL)
-
-
-def _mean(amount: str = "amount") -> F.Column:
-    """Mean per payment as a double, from the exact decimal sum."""
-    return F.sum(amount).cast("double") / F.count(F.lit(1))
-
-
 def payment_history(
     payments: DataFrame,
     persons: DataFrame,
@@ -67,19 +58,6 @@ def payment_history(
     )
 
 
-def _pareto(totals: DataFrame, partition: Sequence[str] = ()) -> tuple[F.Column, F.Column]:
-    """Share and cumulative share of ``total_amount`` within each partition.
-
-    The running sum uses the default RANGE frame, so tied totals share one cumulative value.
-    """
-    whole = Window.partitionBy(*partition)
-    running = Window.partitionBy(*partition).orderBy(F.col("total_amount").desc())
-    grand = F.sum("total_amount").over(whole).cast("double")
-    share = F.col("total_amount").cast("double") * 100.0 / grand
-    cumulative = F.sum("total_amount").over(running).cast("double") * 100.0 / grand
-    return share, cumulative
-
-
 def state_concentration(payments: DataFrame, municipalities: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Pareto table of the year's spending by state.
 
@@ -88,11 +66,11 @@ def state_concentration(payments: DataFrame, municipalities: DataFrame, year: in
     """
     paid = with_registry(payments.where(in_year("reference_month", year)), municipalities, ("state",))
     totals = paid.groupBy("state").agg(
-        _total().alias("total_amount"),
+        total_amount().alias("total_amount"),
         F.count_distinct("person_id").alias("beneficiaries"),
         F.count_distinct("municipality_id").alias("paid_municipalities"),
     )
-    share, cumulative = _pareto(totals)
+    share, cumulative = pareto_shares()
     return totals.select(
         "state",
         "total_amount",
@@ -224,7 +202,7 @@ def high_spend_municipalities(
     per-code rows meet the registry.
     """
     per_code = payments.groupBy("municipality_id").agg(
-        _total().alias("total_amount"), F.count_distinct("person_id").alias("beneficiaries")
+        total_amount().alias("total_amount"), F.count_distinct("person_id").alias("beneficiaries")
     )
     above = per_code.where(F.col("total_amount") > F.lit(Decimal(str(threshold))))
     return with_registry(above, municipalities).select(
@@ -247,7 +225,7 @@ def capital_vs_interior(
     paid = payments.where(in_year("reference_month", year)).join(registry, "municipality_id")
     location = F.when(F.col("municipality_name") == capital, F.lit("capital")).otherwise(F.lit("interior"))
     return paid.groupBy(location.alias("location")).agg(
-        _total().alias("total_amount"),
+        total_amount().alias("total_amount"),
         F.count_distinct("person_id").cast("bigint").alias("beneficiaries"),
     )
 
@@ -333,19 +311,6 @@ def top_municipalities(
     return focus.unionByName(national).orderBy("rank", "category", "state", "municipality_name")
 
 
-def _bands(cut: Decimal) -> list:
-    cut_lit = F.lit(cut)
-    return [
-        F.count(F.lit(1)).cast("bigint").alias("payments"),
-        F.count_if(F.col("amount") <= cut_lit).cast("bigint").alias("low_payments"),
-        F.count_if(F.col("amount") > cut_lit).cast("bigint").alias("high_payments"),
-    ]
-
-
-def _with_high_pct(df: DataFrame) -> DataFrame:
-    return df.withColumn("high_pct", F.col("high_payments").cast("double") * 100.0 / F.col("payments"))
-
-
 def payment_bands(
     payments: DataFrame,
     municipalities: DataFrame,
@@ -356,8 +321,8 @@ def payment_bands(
     """Low (at most ``cut``) and high payment counts for the focus states and the rest."""
     paid = with_registry(payments.where(in_year("reference_month", year)), municipalities, ("state",))
     group = F.when(F.col("state").isin(list(focus_states)), F.lit("focus")).otherwise(F.lit("other"))
-    counted = paid.groupBy(group.alias("state_group")).agg(*_bands(Decimal(str(cut))))
-    return _with_high_pct(counted)
+    counted = paid.groupBy(group.alias("state_group")).agg(*payment_band_counts(Decimal(str(cut))))
+    return with_high_pct(counted)
 
 
 def state_payment_stats(payments: DataFrame, municipalities: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -369,7 +334,7 @@ def state_payment_stats(payments: DataFrame, municipalities: DataFrame, year: in
     stats = paid.groupBy("state").agg(
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
-        _mean().alias("mean_amount"),
+        mean_amount().alias("mean_amount"),
         F.stddev_samp("amount").alias("stddev_amount"),
     )
     return stats.orderBy(F.col("stddev_amount").desc_nulls_first(), "state")
@@ -377,9 +342,9 @@ def state_payment_stats(payments: DataFrame, municipalities: DataFrame, year: in
 
 def _profile_aggregates() -> list:
     return [
-        _total().alias("total_amount"),
+        total_amount().alias("total_amount"),
         F.count_distinct("person_id").cast("bigint").alias("beneficiaries"),
-        _mean().alias("mean_amount"),
+        mean_amount().alias("mean_amount"),
         F.min("reference_month").alias("first_month"),
         F.max("reference_month").alias("last_month"),
     ]
@@ -423,7 +388,7 @@ def municipality_rank_within_state(payments: DataFrame, municipalities: DataFram
     partitions one row per code by state, so no partition exceeds a state's codes.
     """
     per_code = payments.where(in_year("reference_month", year)).groupBy("municipality_id").agg(
-        F.count_distinct("person_id").cast("bigint").alias("beneficiaries"), _total().alias("total_amount")
+        F.count_distinct("person_id").cast("bigint").alias("beneficiaries"), total_amount().alias("total_amount")
     )
     named = with_registry(per_code, municipalities)
     by_state = Window.partitionBy("state")
