@@ -6,7 +6,6 @@ import contextlib
 import io
 import math
 
-from pyspark.sql import functions as F
 
 from civitas.operators import approx, counters, monthly, reports
 from civitas.sources.tables import scan_tables
@@ -80,4 +79,3 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     assert a == b
     top = reports.top_municipalities(t.payments.repartition(5), t.municipalities)
     assert [tuple(r) for r in top.collect()] == [tuple(r) for r in reports.top_municipalities(t.payments, t.municipalities).collect()]
-    assert F is not None
