@@ -173,3 +173,25 @@ def test_append_to_tables_without_a_load_log_starts_above_stored_ids(spark, tmp_
     storage.write_payments(shifted, plain, load_id=0, replace_all=True)
     appended = append_payment_batch(spark, staging_frame(spark, HAND_WORKED[:2]), plain)
     assert appended.agg(F.min("payment_id")).first()[0] > shifted.agg(F.max("payment_id")).first()[0]
+
+
+def test_name_mismatches_normalise_accents_case_and_spaces(spark):
+    from civitas.operators.staging_audit import staging_name_mismatches
+
+    registry = spark.createDataFrame(
+        [(43, "SAO JOSE DO NORTE", "AA")], "municipality_id int, municipality_name string, state string"
+    )
+    base = ("2024-07-01", "2024-07-01")
+    spellings = ["SAO JOSE DO NORTE", "SÃO JOSÉ DO NORTE", "Sao Jose  do norte ", "SAO JOSE DO SUL"]
+    rows = [base + ("AA", "0043", name, None, "1", "P ONE", "1,00") for name in spellings]
+    rows.append(base + ("BB", "43", "SAO JOSE DO NORTE", None, "1", "P ONE", "1,00"))
+    got = {
+        (r["staging_name"], r["staging_state"]): (r["rows"], r["same_when_normalized"])
+        for r in staging_name_mismatches(good_rows(staging_frame(spark, rows)), registry).collect()
+    }
+    assert got == {
+        ("SÃO JOSÉ DO NORTE", "AA"): (1, True),
+        ("Sao Jose  do norte ", "AA"): (1, True),
+        ("SAO JOSE DO SUL", "AA"): (1, False),
+        ("SAO JOSE DO NORTE", "BB"): (1, False),
+    }
