@@ -79,3 +79,19 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     assert a == b
     top = reports.top_municipalities(t.payments.repartition(5), t.municipalities)
     assert [tuple(r) for r in top.collect()] == [tuple(r) for r in reports.top_municipalities(t.payments, t.municipalities).collect()]
+
+
+def test_only_the_spelling_audit_runs_python(spark, data_dir):
+    import inspect
+
+    from civitas.plans import jobs
+
+    params = dict(person_id=1, municipality_id=1, city="X", state="AA", capital="X")
+    with_python = []
+    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
+        if fn.__module__ != jobs.__name__ or name.startswith("_") or name == "top_beneficiaries_by_total":
+            continue
+        kwargs = {k: v for k, v in params.items() if k in inspect.signature(fn).parameters}
+        if "EvalPython" in _plan(fn(spark, f"{data_dir}/sf0.001", **kwargs)):
+            with_python.append(name)
+    assert with_python == ["staging_name_mismatches"]
