@@ -46,8 +46,9 @@ def rebuild_curated_tables(
 
     Every row is validated before anything is written. Without ``quarantine`` a single bad
     row fails the job and nothing is written; with it, bad rows go unchanged to the
-    quarantine table and take no part in the load. Payment ids are assigned right after the
-    scan, with no shuffle, so a retried task reproduces them. Returns the written payments.
+    quarantine table and take no part in the load. Payment ids are assigned while reading the
+    checkpointed batch, before any shuffle, so a retried task reproduces them. Returns the
+    written payments.
     """
     checked = checked_once(spark, staging)
     if not quarantine:
