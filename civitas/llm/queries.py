@@ -16,6 +16,7 @@ from civitas.llm.near_duplicates import near_duplicates
 from civitas.llm.nearest import nearest_neighbours
 from civitas.llm.packing import pack_documents
 from civitas.llm.quality_rules import fit_rules, score_quality
+from civitas.llm.repeated_spans import remove_repeated_spans
 from civitas.llm.sharding import number_within_shards, rendezvous_shard
 from civitas.llm.shared import word_count
 from civitas.llm.target_likelihood import judge_documents, likelihood_ratios
@@ -101,3 +102,9 @@ def target_likelihood(spark: SparkSession, root: str) -> DataFrame:
     good = read(spark, root, "labels").where("quality = 1").select("doc_id")
     trusted = documents.join(good, "doc_id", "left_semi")
     return judge_documents(documents, likelihood_ratios(trusted, documents)).drop("ratio")
+
+
+def repeated_spans(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without the passages of 100 bytes that occurred earlier."""
+    left = remove_repeated_spans(read(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
