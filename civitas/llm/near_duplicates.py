@@ -20,6 +20,8 @@ from civitas.llm.shared import checkpointed
 # At a similarity of 0.8, 25 bands of 5 registers miss a pair once in 20,000 times.
 BANDS, ROWS = 25, 5
 REGISTERS = BANDS * ROWS
+# Buckets above this size are compared inside tasks, in blocks of as many, not as a table of pairs.
+LARGE = 200
 # Shingles whose arrivals are drawn together.
 CHUNK = 300_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -134,6 +136,52 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFr
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInPandas(verify, "a bigint, b bigint")
 
 
+def links_in_blocks(apart: DataFrame, members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) between documents x that stand apart in a large bucket and its other members.
+
+    Members are dealt to blocks, and every x goes to each block of its bucket. Tasks return one
+    link per x and class found, so neither the tables nor the result hold all pairs of a group.
+    """
+    blocks = F.ceil(F.col("n") / LARGE).cast("int")
+    stored = members.select("band", F.pmod(F.hash("doc_id"), blocks).alias("block"), "doc_id", "root", F.lit(1).alias("stored"))
+    asking = apart.select("band", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "doc_id", "root", F.lit(0).alias("stored"))
+    rows = stored.union(asking).join(sets, "doc_id").repartition("band", "block").sortWithinPartitions("band", "block", "stored")
+
+    def compare(group: pd.DataFrame) -> list[tuple[int, int]]:
+        there, found = group[group["stored"] == 1], []
+        shingles = [np.frombuffer(x, np.uint64) for x in there["shingles"]]
+        lengths = np.array([len(x) for x in shingles])
+        if not len(there):
+            return found
+        owner, every = np.repeat(np.arange(len(there)), lengths), np.concatenate(shingles)
+        order = np.argsort(every, kind="stable")
+        owner, every, roots, ids = owner[order], every[order], there["root"].to_numpy(), there["doc_id"].to_numpy()
+        for x in group[group["stored"] == 0].itertuples():
+            own = np.frombuffer(x.shingles, np.uint64)
+            low, high = np.searchsorted(every, own, "left"), np.searchsorted(every, own, "right")
+            count = high - low
+            at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+            common = np.bincount(owner[at], minlength=len(there))
+            near = np.flatnonzero((common >= threshold * (lengths + len(own) - common)) & (roots != x.root))
+            found += [(x.doc_id, ids[near[i]]) for i in np.unique(roots[near], return_index=True)[1]]
+        return found
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = pd.DataFrame()
+        for batch in batches:
+            held = pd.concat([held, batch], ignore_index=True) if len(held) else batch
+            if len(held):
+                # The last block may go on in the next batch.
+                done = (held["band"] != held["band"].iat[-1]) | (held["block"] != held["block"].iat[-1])
+                found = [link for _, group in held[done].groupby(["band", "block"]) for link in compare(group)]
+                yield pd.DataFrame(found, columns=["a", "b"])
+                held = held[~done]
+        if len(held):
+            yield pd.DataFrame(compare(held), columns=["a", "b"])
+
+    return rows.mapInPandas(search, "a bigint, b bigint")
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """doc_id and class_id of every document: the smallest doc_id among its near-duplicates.
 
@@ -151,9 +199,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8
     alike = sketches.groupBy("digest").agg(F.min(F.struct("doc_id", "bands")).alias("head"))
     rows = alike.select(F.col("head.doc_id").alias("doc_id"), F.explode("head.bands").alias("band"))
     shared = rows.groupBy("band").agg(
-        F.min("doc_id").alias("head"), F.max("doc_id").alias("last"), F.min(F.struct(F.xxhash64("band", "doc_id"), "doc_id")).alias("other")
+        F.min("doc_id").alias("head"), F.max("doc_id").alias("last"), F.count("*").alias("n"), F.min(F.struct(F.xxhash64("band", "doc_id"), "doc_id")).alias("other")
     )
-    shared = shared.where("head < last").select("band", "head", F.col("other.doc_id").alias("other"))
+    shared = shared.where("head < last").select("band", "head", "n", F.col("other.doc_id").alias("other"))
     crowded = checkpointed(rows.join(shared, "band"))
 
     members = crowded.select("doc_id").distinct()
@@ -167,11 +215,14 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8
     def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
         return rows.join(roots.toDF("doc_id", "root"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
 
-    placed = checkpointed(with_root(crowded.select("band", "doc_id", "head"), roots))
+    placed = checkpointed(with_root(crowded.select("band", "doc_id", "head", "n"), roots))
     heads = placed.where("doc_id = head").select("band", F.col("root").alias("main"))
-    apart = placed.join(heads, "band").where("root <> main").select("band", F.col("doc_id").alias("x"), F.col("root").alias("of"))
-    rest = apart.join(placed, "band").where("root <> of").select(pair("x", "doc_id").alias("pair")).select("pair.*").distinct()
+    apart = placed.join(heads, "band").where("root <> main")
+    few = apart.where(F.col("n") <= LARGE).select("band", F.col("doc_id").alias("x"), F.col("root").alias("of"))
+    rest = few.join(placed, "band").where("root <> of").select(pair("x", "doc_id").alias("pair")).select("pair.*").distinct()
     late = similar_pairs(rest.join(pairs, ["a", "b"], "left_anti"), sets, threshold)
+    large = placed.where(F.col("n") > LARGE)
+    late = late.union(links_in_blocks(apart.where(F.col("n") > LARGE), large, sets, threshold))
     roots = connected_components(links.union(late))
 
     classes = sketches.select("doc_id", "digest").join(alike.select("digest", F.col("head.doc_id").alias("same")), "digest")
