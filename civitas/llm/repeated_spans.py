@@ -19,7 +19,7 @@ from civitas.llm.near_duplicates import GOLDEN, scramble
 from civitas.llm.shared import checkpointed
 
 # Bytes hashed together to find the runs, bytes of text handled at once, and bytes merged at once.
-GRAM, CHUNK, MERGE = 24, 2_000_000, 2_000_000
+GRAM, CHUNK, MERGE = 40, 2_000_000, 2_000_000
 # Never part of UTF-8, so no window that crosses it equals one within a text.
 BORDER = 0xFF
 RUN = "key bigint, digest bigint, doc_id bigint, start int, windows int"
