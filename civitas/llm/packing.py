@@ -14,16 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import tokenizers
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from civitas.llm.shared import checkpointed, running_totals
 
 # Text of about this many characters is tokenised at once.
 CHUNK_CHARS = 4_000_000
-# Words whose ids a task remembers; it starts afresh beyond that.
-KNOWN_WORDS = 500_000
+# Words whose ids a worker remembers; it starts afresh beyond that.
+KNOWN_WORDS = 1_500_000
 # Column generation stops when the best possible number of sequences is within this share.
 GAP = 1e-3
 PIECE = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
@@ -36,7 +36,7 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer = tokenizers.Tokenizer.from_str(definition)
         self.forget()
 
     def forget(self) -> None:
@@ -72,13 +72,24 @@ class WordEncoder:
             yield self.ids[np.repeat(starts[at] - ends + counts, counts) + np.arange(total)]
 
 
+def worker_encoder(definition: str) -> WordEncoder:
+    """This Python worker's encoder. Workers run many tasks, and words learned in one serve the next.
+
+    It is kept on the tokenizers module, because this module's own variables travel with each task.
+    """
+    kept = getattr(tokenizers, "worker_encoder", None)
+    if kept is None or kept[0] != definition:
+        kept = tokenizers.worker_encoder = (definition, WordEncoder(definition))
+    return kept[1]
+
+
 def cut_documents(documents: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenise whole texts, add the end id, and cut each document into full sequences and a rest."""
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(definition)
+        encoder = worker_encoder(definition)
         for batch in batches:
             texts = [text or "" for text in batch["text"]]
             size = np.cumsum([len(text) for text in texts])
