@@ -79,17 +79,19 @@ def line_sets(documents: DataFrame, rarity: np.ndarray, threshold: float) -> Dat
             first = np.flatnonzero(np.r_[True, np.diff(line) != 0])
             size = np.diff(np.r_[first, len(token)])
             prefix = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1
+            # 32 bits are enough for candidates: they are verified by their words.
+            short = scramble(token).astype(np.uint32).view(np.int32)
             yield pd.DataFrame(
                 {
                     "doc_id": batch["doc_id"].to_numpy()[rows[start]],
                     "line": lines[start],
                     "digest": np.add.reduceat(scramble(token + GOLDEN), first).view(np.int64),
                     "size": size,
-                    "prefix": [token[a : a + n].view(np.int64) for a, n in zip(first, prefix, strict=True)],
+                    "prefix": [short[a : a + n] for a, n in zip(first, prefix, strict=True)],
                 }
             )
 
-    schema = "doc_id bigint, line int, digest bigint, size int, prefix array<bigint>"
+    schema = "doc_id bigint, line int, digest bigint, size int, prefix array<int>"
     return documents.mapInPandas(order, schema)
 
 
