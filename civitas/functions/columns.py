@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from civitas.schemas import AMOUNT
 
+# \z is the end of the text; $ would also match before a final line break.
 # Dates in raw files are written year-month-day, with one- or two-digit month and day.
 RAW_DATE_PATTERN = "yyyy-M-d"
-RAW_DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-DIGITS = r"^[0-9]+$"
+RAW_DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+DIGITS = r"^[0-9]+\z"
 # After commas become points: an optional sign, digits, and at most two decimal places.
-DECIMAL_SHAPE = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
+DECIMAL_SHAPE = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def _col(c: str | Column) -> Column:

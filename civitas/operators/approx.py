@@ -1,14 +1,9 @@
 """Approximate distinct counts and quantiles for dashboards over long histories.
 
-HyperLogLog++ and Greenwald-Khanna sketches are fixed-size aggregation buffers, so each
-group costs the same whatever its number of payments, and partial sketches merge across
-tasks; no group's values are ever collected in one place.
-
-A sketch's error is relative only for large groups: in a group of a dozen persons one
-hash collision is already an error of several percent. Distinct estimates therefore come
-from the sketch for groups it puts at ``EXACT_BELOW`` or more, and from an exact distinct
-count for the smaller groups. Only the payments of those small groups are shuffled for
-the exact count, so the cost stays close to the sketch's.
+Theta and Greenwald-Khanna sketches are fixed-size aggregation buffers, so each group costs
+the same whatever its number of payments, and partial sketches merge across tasks; no
+group's values are ever collected in one place. A theta sketch keeps the smallest hashed
+values themselves, so a group with fewer values than it has room for is counted exactly.
 """
 
 from __future__ import annotations
@@ -22,33 +17,17 @@ from civitas.functions.columns import in_year
 from civitas.functions.joins import registered_only, with_registry
 from civitas.operators.reports import DEFAULT_YEAR
 
-# Relative standard deviation of the HyperLogLog++ estimate: 5% is five standard errors.
-DISTINCT_RSD = 0.01
-# Groups the sketch estimates below this size are counted exactly.
-EXACT_BELOW = 1000
+# A sketch has room for 2^13 values; beyond that its relative standard error is about 1.1%.
+LOG_SKETCH_ENTRIES = 13
 # Greenwald-Khanna accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 DEFAULT_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 
 
-def estimate_distinct(df: DataFrame, keys: Sequence[str], value: str, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per group of ``keys``: distinct ``value`` count, sketched for large groups, exact for small.
-
-    Returns the keys and ``estimate`` (a double). The list of small groups is as large as
-    the number of groups at most; the planner broadcasts it when its runtime size allows.
-    """
-    keys = list(keys)
-    sketched = df.groupBy(*keys).agg(F.approx_count_distinct(value, DISTINCT_RSD).alias("sketch"))
-    small = sketched.where(F.col("sketch") < exact_below).select(*keys)
-    exact = (
-        df.select(*keys, value)
-        .join(small, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct(value).alias("exact"))
-    )
-    return sketched.join(exact, keys, "left").select(
-        *keys, F.coalesce("exact", "sketch").cast("double").alias("estimate")
-    )
+def estimate_distinct(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group of ``keys``: the estimated number of distinct ``value``s, as the double ``estimate``."""
+    sketch = F.theta_sketch_agg(value, LOG_SKETCH_ENTRIES)
+    return df.groupBy(*keys).agg(F.theta_sketch_estimate(sketch).cast("double").alias("estimate"))
 
 
 def approx_beneficiaries_by_state_month(payments: DataFrame, municipalities: DataFrame) -> DataFrame:

@@ -76,35 +76,19 @@ def shared_tax_ids(persons: DataFrame) -> DataFrame:
     return grouped.where(F.col("persons") >= 2)
 
 
-# A top list up to this many rows is small enough to hold on the driver.
-MAX_COLLECTED_TOP = 10_000
-
-
 def top_beneficiaries_by_total(
     payments: DataFrame, persons: DataFrame, year: int = DEFAULT_YEAR, k: int = 100
 ) -> DataFrame:
     """The k persons with the largest total in a year; ties at the cut go to the smaller id.
 
     Totals are one partial aggregate per person; ``orderBy().limit(k)`` keeps k rows per task
-    and merges them once. The k winners are the report itself, so for lists up to
-    ``MAX_COLLECTED_TOP`` rows they are brought to the driver once: the totals are computed
-    a single time, and the names come from the person table through an ``isin`` filter
-    that Parquet pushes down, without shuffling that table. Longer lists stay distributed
-    and look the names up with a broadcast semi-join of the winners.
+    and merges them once. The names are then joined to those k rows.
     """
     totals = payments.where(in_year("reference_month", year)).groupBy("person_id").agg(
         total_amount().alias("total_amount"), F.count(F.lit(1)).cast("bigint").alias("payments")
     )
     top = totals.orderBy(F.col("total_amount").desc(), "person_id").limit(k)
-    if k <= MAX_COLLECTED_TOP:
-        winners = top.collect()
-        top = payments.sparkSession.createDataFrame(winners, top.schema)
-        ids = [row["person_id"] for row in winners]
-        names = persons.where(F.col("person_id").isin(ids)).select("person_id", "person_name")
-    else:
-        names = persons.select("person_id", "person_name").join(
-            F.broadcast(top.select("person_id")), "person_id", "left_semi"
-        )
+    names = persons.select("person_id", "person_name")
     ranked = top.select(
         F.rank().over(Window.orderBy(F.col("total_amount").desc())).cast("int").alias("rank"),
         "person_id",

@@ -110,7 +110,7 @@ def continuous_dependency_all_municipalities(
     """
     paid = registered_only(payments.where(in_year("reference_month", year)), municipalities)
     per_person = paid.groupBy("municipality_id", "person_id").agg(
-        F.count_distinct("reference_month").alias("months_paid")
+        F.count_distinct(F.trunc("reference_month", "month")).alias("months_paid")
     )
     totals = per_person.groupBy("municipality_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("total_beneficiaries"),

@@ -141,7 +141,8 @@ def continuous_dependency(
         "municipality_id"
     )
     paid = payments.where(in_year("reference_month", year)).join(codes, "municipality_id", "left_semi")
-    per_person = paid.groupBy("person_id").agg(F.count_distinct("reference_month").alias("months_paid"))
+    month = F.trunc("reference_month", "month")
+    per_person = paid.groupBy("person_id").agg(F.count_distinct(month).alias("months_paid"))
     totals = per_person.agg(
         F.count(F.lit(1)).alias("total_beneficiaries"),
         F.count_if(F.col("months_paid") == months).alias("continuous_beneficiaries"),

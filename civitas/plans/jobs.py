@@ -118,11 +118,8 @@ def municipality_profile(spark, root, municipality_id: int, year: int = DEFAULT_
 
 
 def profile_table_function(spark, root, municipality_id: int, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Register the curated tables as views and the profile table function, then call it."""
-    t = _t(spark, root)
-    t.payments.createOrReplaceTempView("payments")
-    t.municipalities.createOrReplaceTempView("municipalities")
-    name = register_profile_function(spark, "payments", "municipalities")
+    """Register the profile table function over the curated tables, then call it."""
+    name = register_profile_function(spark, root)
     return spark.sql(f"SELECT * FROM {name}({int(municipality_id)}, {int(year)})")
 
 

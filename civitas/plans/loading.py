@@ -54,7 +54,7 @@ def rebuild_curated_tables(
     if not quarantine:
         _refuse_bad_rows(checked)
     good = good_rows(checked)
-    load_id = 0
+    load_id = storage.INITIAL_LOAD
     storage.write_quarantine(bad_rows(checked), root, load_id, replace_all=True)
     extract_municipalities(good).write.mode("overwrite").parquet(table_path(root, "municipalities"))
     extract_persons(good).write.mode("overwrite").parquet(table_path(root, "persons"))
@@ -64,18 +64,17 @@ def rebuild_curated_tables(
 
 
 def append_payment_batch(
-    spark: SparkSession, staging: DataFrame, root: str, load_id: int | None = None
+    spark: SparkSession, staging: DataFrame, root: str, load_id: str
 ) -> DataFrame:
     """Add one raw batch to the curated tables under ``root``; returns the appended payments.
 
     Bad rows are quarantined. Municipalities and persons gain only keys they lack (stored
     rows win), and are written before the payments, so no payment is written without its
-    parents. Payment ids start above every id of other loads. Passing the same ``load_id``
+    parents. Payment ids start above every id of other loads. ``load_id`` names the load, such as
+    ``2024-07``. Passing the same ``load_id``
     again replays the load: its payments, quarantine and log entry are replaced, and the
     dimension appends find nothing new. A new ``load_id`` appends the batch's payments again.
     """
-    if load_id is None:
-        load_id = storage.next_load_id(spark, root)
     checked = checked_once(spark, staging)
     good = good_rows(checked)
     storage.write_quarantine(bad_rows(checked), root, load_id)

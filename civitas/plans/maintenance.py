@@ -49,8 +49,8 @@ def rekey_municipalities(spark: SparkSession, root: str, code_changes: DataFrame
     _write(result.outcomes, outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
     _write(result.municipalities, table_path(out_root, "municipalities"))
-    storage.write_payments(result.payments, out_root, load_id=0, replace_all=True)
-    storage.record_load(spark, out_root, 0, replace_all=True)
+    storage.write_payments(result.payments, out_root, load_id=storage.INITIAL_LOAD, replace_all=True)
+    storage.record_load(spark, out_root, storage.INITIAL_LOAD, replace_all=True)
     repeated = integrity.duplicate_keys(read_table(spark, out_root, "municipalities"), "municipality_id", "municipalities")
     if repeated.limit(1).count():
         raise RuntimeError("renumbering left repeated municipality codes")

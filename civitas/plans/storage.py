@@ -1,16 +1,16 @@
 """Layout of the curated tables under a root, and the log of loads that wrote payments.
 
-Payments are partitioned by ``reference_month`` (most reports filter on it, so whole
-months are pruned) and then by ``load_id``, the load that wrote them. Each load writes only
-its own ``load_id`` partitions with dynamic partition overwrite, so replaying a load after
-a failure replaces its earlier output instead of appending it twice. The load log keeps one
-row per load with the largest payment id it wrote, so the next load knows where ids start
-without scanning the payments.
+Every load has a name, such as ``2024-07``, and writes its payments, its quarantined rows and
+its line of the load log to folders of its own (``load_id=<name>``). Replaying a load overwrites
+those folders, so it replaces all that the load wrote before and nothing else. Payments are
+further partitioned by ``reference_month``, which most reports filter on. The log has the
+largest payment id of each load, so the next one knows where ids start without a scan.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,17 +22,35 @@ from civitas.sources.tables import Tables, table_path
 
 LOADS = T.StructType(
     [
-        T.StructField("load_id", T.LongType(), False),
+        T.StructField("load_id", T.StringType(), False),
         T.StructField("max_payment_id", T.LongType(), True),
         T.StructField("payments", T.LongType(), False),
         T.StructField("loaded_at", T.TimestampType(), False),
     ]
 )
 QUARANTINE = T.StructType(
-    [T.StructField(c, T.StringType(), True) for c in STAGING_COLUMNS] + [T.StructField("load_id", T.LongType(), True)]
+    [T.StructField(c, T.StringType(), True) for c in STAGING_COLUMNS] + [T.StructField("load_id", T.StringType(), True)]
 )
 
 
+# The load that creates or rebuilds the tables.
+INITIAL_LOAD = "initial"
+
+
+def _load_path(root: str, table: str, load_id: str) -> str:
+    if not re.fullmatch(r"\w[\w.-]*", load_id):
+        raise ValueError(f"a load is named by letters, digits, points and hyphens, not {load_id!r}")
+    return f"{_path(root, table)}/load_id={load_id}"
+
+
+def _write_load(rows: DataFrame, root: str, table: str, load_id: str, replace_all: bool, *partitions: str) -> None:
+    """Overwrite one load's folder of a table, or with ``replace_all`` the table."""
+    path = _load_path(root, table, load_id)
+    if replace_all:
+        rows, path, partitions = rows.withColumn("load_id", F.lit(load_id)), _path(root, table), ("load_id", *partitions)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partitions).parquet(path)
+
+
 def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
@@ -46,7 +64,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def write_payments(payments: DataFrame, root: str, load_id: int, replace_all: bool = False) -> None:
+def write_payments(payments: DataFrame, root: str, load_id: str, replace_all: bool = False) -> None:
     """Write one load's payments; ``replace_all`` drops every earlier load (a rebuild).
 
     A batch holds mostly one reference month plus a tail of late months. Written straight
@@ -55,52 +73,30 @@ def write_payments(payments: DataFrame, root: str, load_id: int, replace_all: bo
     (splitting the big month, merging the small ones), so each load adds few, well-sized
     files. Ids are assigned before this shuffle, so they do not depend on it.
     """
-    stored = (
-        payments.select(*PAYMENT_COLUMNS)
-        .withColumn("load_id", F.lit(int(load_id)).cast("bigint"))
-        .hint("rebalance", "reference_month")
-    )
-    (
-        stored.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
-        .partitionBy("reference_month", "load_id")
-        .parquet(_path(root, "payments"))
-    )
+    stored = payments.select(*PAYMENT_COLUMNS).hint("rebalance", "reference_month")
+    _write_load(stored, root, "payments", load_id, replace_all, "reference_month")
 
 
-def write_quarantine(bad: DataFrame, root: str, load_id: int, replace_all: bool = False) -> None:
+def write_quarantine(bad: DataFrame, root: str, load_id: str, replace_all: bool = False) -> None:
     """Keep a load's bad raw rows unchanged, tagged with the load."""
-    tagged = bad.select(*STAGING_COLUMNS).withColumn("load_id", F.lit(int(load_id)).cast("bigint"))
-    (
-        tagged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
-        .partitionBy("load_id")
-        .parquet(_path(root, "quarantine"))
-    )
+    _write_load(bad.select(*STAGING_COLUMNS), root, "quarantine", load_id, replace_all)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(QUARANTINE).parquet(_path(root, "quarantine"))
 
 
-def record_load(spark: SparkSession, root: str, load_id: int, replace_all: bool = False) -> None:
+def record_load(spark: SparkSession, root: str, load_id: str, replace_all: bool = False) -> None:
     """Log a finished load: its largest payment id and payment count (read from its partitions)."""
-    written = read_stored_payments(spark, root).where(F.col("load_id") == int(load_id))
+    written = read_stored_payments(spark, root).where(F.col("load_id") == load_id)
     summary = written.agg(
         F.max("payment_id").alias("max_payment_id"), F.count(F.lit(1)).alias("payments")
     ).select(
-        F.lit(int(load_id)).cast("bigint").alias("load_id"),
         F.col("max_payment_id").cast("bigint"),
         F.col("payments").cast("bigint"),
         F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp").alias("loaded_at"),
     )
-    (
-        summary.coalesce(1)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
-        .partitionBy("load_id")
-        .parquet(_path(root, "loads"))
-    )
+    _write_load(summary.coalesce(1), root, "loads", load_id, replace_all)
 
 
 def read_loads(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +111,7 @@ def read_stored_payments(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(STORED_PAYMENTS).parquet(_path(root, "payments"))
 
 
-def ids_start_after(spark: SparkSession, root: str, load_id: int) -> int:
+def ids_start_after(spark: SparkSession, root: str, load_id: str) -> int:
     """Largest payment id written by any other load (0 when there is none).
 
     Read from the load log; a root whose payments were written without a log falls back to
@@ -128,22 +124,11 @@ def ids_start_after(spark: SparkSession, root: str, load_id: int) -> int:
             return 0
         value = spark.read.parquet(payments_path).agg(F.max("payment_id")).first()[0]
         return int(value or 0)
-    value = read_loads(spark, root).where(F.col("load_id") != int(load_id)).agg(F.max("max_payment_id")).first()[0]
+    value = read_loads(spark, root).where(F.col("load_id") != load_id).agg(F.max("max_payment_id")).first()[0]
     return int(value or 0)
 
 
-def next_load_id(spark: SparkSession, root: str) -> int:
-    """One more than the largest load id in the log, or among stored payments without a log."""
-    if _exists(spark, _path(root, "loads")):
-        value = read_loads(spark, root).agg(F.max("load_id")).first()[0]
-    elif _exists(spark, _path(root, "payments")):
-        value = read_stored_payments(spark, root).agg(F.max("load_id")).first()[0]
-    else:
-        value = None
-    return 0 if value is None else int(value) + 1
-
-
-def write_tables(spark: SparkSession, tables: Tables, root: str, load_id: int = 0) -> None:
+def write_tables(spark: SparkSession, tables: Tables, root: str, load_id: str = INITIAL_LOAD) -> None:
     """Create or fully replace the curated tables under ``root`` in the standard layout."""
     tables.municipalities.select(*MUNICIPALITY_COLUMNS).write.mode("overwrite").parquet(table_path(root, "municipalities"))
     tables.persons.select(*PERSON_COLUMNS).write.mode("overwrite").parquet(table_path(root, "persons"))
@@ -153,5 +138,5 @@ def write_tables(spark: SparkSession, tables: Tables, root: str, load_id: int =
 
 def loaded_payments(spark: SparkSession, root: str, load_ids) -> DataFrame:
     """The payments written by the given loads, in the six curated columns."""
-    ids = [int(i) for i in load_ids]
+    ids = list(load_ids)
     return read_stored_payments(spark, root).where(F.col("load_id").isin(ids)).select(*PAYMENT_COLUMNS)

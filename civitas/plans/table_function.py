@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from civitas.sources.tables import table_path
+
 PROFILE_FUNCTION = "municipality_profile"
 
-# SQL body of the table function; {payments} and {municipalities} name the views it reads.
+# SQL body of the table function; {payments} and {municipalities} name the tables it reads.
 PROFILE_FUNCTION_SQL = """
 CREATE OR REPLACE TEMPORARY FUNCTION {name}(code INT, year INT)
 RETURNS TABLE (
@@ -26,8 +28,8 @@ RETURN
            CAST(SUM(p.amount) AS DOUBLE) / COUNT(*),
            MIN(p.reference_month),
            MAX(p.reference_month)
-    FROM {payments} p
-    JOIN {municipalities} m ON m.municipality_id = p.municipality_id
+    FROM parquet.`{payments}` p
+    JOIN parquet.`{municipalities}` m ON m.municipality_id = p.municipality_id
     WHERE p.municipality_id = code
       AND p.reference_month >= make_date(year, 1, 1)
       AND p.reference_month < make_date(year + 1, 1, 1)
@@ -37,14 +39,14 @@ RETURN
 
 def register_profile_function(
     spark: SparkSession,
-    payments_view: str = "payments",
-    municipalities_view: str = "municipalities",
+    root: str,
     name: str = PROFILE_FUNCTION,
 ) -> str:
     """Register ``name(code, year)`` returning the municipality profile rows.
 
-    The function reads the named views when it is called, so it always sees the current
-    tables; an unknown code or a year without payments returns no row.
+    The function names the tables under ``root`` by path and lists their files when it is called,
+    so it always sees the current ones and needs no views. An unknown code or a year without payments returns no row.
     """
-    spark.sql(PROFILE_FUNCTION_SQL.format(name=name, payments=payments_view, municipalities=municipalities_view))
+    payments, municipalities = (table_path(root, table) for table in ("payments", "municipalities"))
+    spark.sql(PROFILE_FUNCTION_SQL.format(name=name, payments=payments, municipalities=municipalities))
     return name

@@ -64,6 +64,6 @@ MAX_TAX_ID = 14
 
 # Stored payments carry the load that wrote them as a second partition level, so a load
 # can be replayed by overwriting its own partitions.
-STORED_PAYMENTS = T.StructType(PAYMENTS.fields + [T.StructField("load_id", T.LongType(), True)])
+STORED_PAYMENTS = T.StructType(PAYMENTS.fields + [T.StructField("load_id", T.StringType(), True)])
 
 COUNTS = T.StructType(MUNICIPALITIES.fields + [T.StructField("beneficiary_count", T.LongType(), False)])

@@ -10,7 +10,8 @@ from civitas.schemas import STAGING
 def staging_csv_options(sep: str = ";", encoding: str = "ISO-8859-1", header: bool = True) -> dict[str, str]:
     """CSV options that keep every value as delivered: no inference, trimming or re-casing.
 
-    Spark's reader cannot tell an empty field from a missing one, so both come back as null.
+    A line with more or fewer than nine fields stops the read with an error that shows it: cut or
+    shifted values would load as if they were right. Spark's reader cannot tell an empty field from a missing one, so both come back as null.
     """
     return {
         "sep": sep,
@@ -22,7 +23,7 @@ def staging_csv_options(sep: str = ";", encoding: str = "ISO-8859-1", header: bo
         "inferSchema": "false",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "mode": "PERMISSIVE",
+        "mode": "FAILFAST",
         "multiLine": "false",
     }
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import zlib
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,10 +12,9 @@ from civitas.schemas import STAGING
 from civitas.sources.staging import staging_csv_options
 
 
-def stream_load_id(checkpoint: str, batch_id: int) -> int:
-    """Load id of one micro-batch: stable for a given checkpoint, so a replay reuses it."""
-    stream_key = zlib.crc32(checkpoint.rstrip("/").encode("utf-8")) & 0x7FFFFFFF
-    return (stream_key << 24) + int(batch_id) + 1
+def stream_load_id(checkpoint: str, batch_id: int) -> str:
+    """Name of one micro-batch's load: stable for a given checkpoint, so a replay reuses it."""
+    return f"stream-{hashlib.sha256(checkpoint.rstrip('/').encode()).hexdigest()[:16]}-{batch_id}"
 
 
 def stream_load_payment_files(

@@ -201,3 +201,12 @@ def test_rank_within_state(tables):
     got = sorted(rows(reports.municipality_rank_within_state(tables.payments, tables.municipalities, 2024)))
     assert [(r[0], r[1], r[3], r[5]) for r in got] == [("AA", 10, 2, 1), ("AA", 11, 1, 2), ("BB", 20, 1, 1)]
     assert got[0][6] == pytest.approx(80.0) and got[2][6] == pytest.approx(100.0)
+
+
+def test_two_payment_dates_in_one_month_count_as_one_month(spark, tables):
+    paid = tables.payments.where("person_id = 1 AND municipality_id = 10").limit(1)
+    dates = spark.createDataFrame([(D(2024, 3, 1),), (D(2024, 3, 15),)], "day date")
+    twice = paid.crossJoin(dates).drop("reference_month").withColumnRenamed("day", "reference_month")
+    assert rows(reports.continuous_dependency(twice, tables.municipalities, "ALFA", "AA", 2024, 1))[0][:2] == (1, 1)
+    every = monthly.continuous_dependency_all_municipalities(twice, tables.municipalities, 2024, 1)
+    assert every.where("municipality_id = 10").first()["continuous_beneficiaries"] == 1

@@ -13,9 +13,11 @@ from civitas.operators import load
 from civitas.operators.validation import check_staging_columns, good_rows
 from civitas.plans import storage
 from civitas.plans.loading import BadBatchError, append_payment_batch, rebuild_curated_tables
+from civitas.plans.table_function import register_profile_function
 from civitas.schemas import STAGING_COLUMNS
 from civitas.sources.staging import read_staging
 from civitas.sources.tables import read_table, scan_tables
+from civitas.streaming.loader import stream_load_payment_files
 from tests.staging_rows import HAND_WORKED, staging_frame
 
 # Made-up rows, each breaking one rule (or none, for the last two).
@@ -37,6 +39,11 @@ def violations(spark, rows):
     return sorted(((r["person_id"] or ""), r["column_name"], r["rule"]) for r in found)
 
 
+def test_a_trailing_line_break_breaks_a_number(spark):
+    row = ("2024-07-01", "2024-07-01", "AA", "10\n", "ALFA", "T1", "1\n", "P ONE", "600,00\n")
+    assert {column for _, column, _ in violations(spark, [row])} == {"municipality_id", "person_id", "amount"}
+
+
 def test_each_broken_rule_is_listed(spark):
     assert violations(spark, ODD_ROWS) == sorted(
         [
@@ -121,14 +128,14 @@ def test_append_keeps_dimensions_and_appends_payments_again(spark, tmp_path):
         ("2024-07-01", "2024-07-01", "AA", "12", "DELTA", None, "4", "P FOUR", "650,00"),
         ("2024-07-01", "2024-07-01", "AA", "12", "DELTA", None, "4", "P FOUR", "650,00"),
     ]
-    first = append_payment_batch(spark, staging_frame(spark, batch), root)
+    first = append_payment_batch(spark, staging_frame(spark, batch), root, load_id="2024-07")
     assert first.count() == 3
-    assert first.agg(F.min("payment_id")).first()[0] > storage.loaded_payments(spark, root, [0]).agg(F.max("payment_id")).first()[0]
+    assert first.agg(F.min("payment_id")).first()[0] > storage.loaded_payments(spark, root, ["initial"]).agg(F.max("payment_id")).first()[0]
     t = scan_tables(spark, root)
     assert t.municipalities.where("municipality_id = 10").first()["municipality_name"] == "ALFA"
     assert t.persons.where("person_id = 1").first()["person_name"] == "P ONE"
     assert (t.municipalities.count(), t.persons.count(), t.payments.count()) == (5, 4, 11)
-    second = append_payment_batch(spark, staging_frame(spark, batch), root)
+    second = append_payment_batch(spark, staging_frame(spark, batch), root, load_id="2024-08")
     t = scan_tables(spark, root)
     assert second.count() == 3
     assert (t.municipalities.count(), t.persons.count(), t.payments.count()) == (5, 4, 14)
@@ -139,11 +146,54 @@ def test_replaying_a_load_replaces_its_own_rows(spark, tmp_path):
     root = str(tmp_path / "tables")
     rebuild_curated_tables(spark, staging_frame(spark, HAND_WORKED), root)
     batch = staging_frame(spark, HAND_WORKED[:3])
-    append_payment_batch(spark, batch, root, load_id=7)
-    append_payment_batch(spark, batch, root, load_id=7)
+    append_payment_batch(spark, batch, root, load_id="2024-07")
+    append_payment_batch(spark, batch, root, load_id="2024-07")
     assert read_table(spark, root, "payments").count() == 11
 
 
+def test_replaying_a_load_with_fewer_rows_leaves_nothing_of_the_first_run(spark, tmp_path):
+    root = str(tmp_path / "tables")
+    rebuild_curated_tables(spark, staging_frame(spark, HAND_WORKED), root)
+    bad = tuple("x" if name == "amount" else value for name, value in zip(STAGING_COLUMNS, HAND_WORKED[0], strict=True))
+    append_payment_batch(spark, staging_frame(spark, [*HAND_WORKED, bad]), root, load_id="2024-07")
+    append_payment_batch(spark, staging_frame(spark, HAND_WORKED[:1]), root, load_id="2024-07")
+    assert storage.loaded_payments(spark, root, ["2024-07"]).count() == 1
+    assert storage.read_quarantine(spark, root).where("load_id = '2024-07'").count() == 0
+
+
+def test_a_load_between_two_runs_of_a_stream_keeps_its_payments(spark, tmp_path):
+    root, source = str(tmp_path / "tables"), tmp_path / "incoming"
+    source.mkdir()
+    rebuild_curated_tables(spark, staging_frame(spark, HAND_WORKED), root)
+
+    def stream(name, rows):
+        with open(source / name, "w", encoding="latin-1", newline="") as handle:
+            csv.writer(handle, delimiter=";").writerows([STAGING_COLUMNS, *rows])
+        stream_load_payment_files(spark, str(source), root, str(tmp_path / "state")).awaitTermination()
+
+    before = read_table(spark, root, "payments").count()
+    stream("1.csv", HAND_WORKED[:1])
+    append_payment_batch(spark, staging_frame(spark, HAND_WORKED[:3]), root, load_id="2024-07")
+    stream("2.csv", HAND_WORKED[:1])
+    assert read_table(spark, root, "payments").count() == before + 5
+
+
+def test_a_line_with_surplus_fields_stops_the_read(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text(";".join(STAGING_COLUMNS) + "\n" + ";".join("abcdefghijk") + "\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_staging(spark, str(tmp_path / "raw.csv")).collect()
+
+
+def test_profile_function_sees_payments_appended_after_it_was_made(spark, tmp_path):
+    root = str(tmp_path / "tables")
+    rebuild_curated_tables(spark, staging_frame(spark, HAND_WORKED), root)
+    name = register_profile_function(spark, root)
+    total = lambda: spark.sql(f"SELECT sum(total_amount) FROM {name}({int(HAND_WORKED[0][3])}, 2024)").first()[0]
+    before = total()
+    append_payment_batch(spark, staging_frame(spark, HAND_WORKED), root, load_id="2024-07")
+    assert total() == 2 * before
+
+
 def test_staging_files_round_trip(spark, tmp_path):
     # Made-up raw rows with accents, a single-space value, leading zeros and a value that needs quotes.
     rows = [
@@ -170,8 +220,8 @@ def test_append_to_tables_without_a_load_log_starts_above_stored_ids(spark, tmp_
     t.municipalities.write.parquet(f"{plain}/municipalities")
     t.persons.write.parquet(f"{plain}/persons")
     shifted = stored.withColumn("payment_id", F.col("payment_id") + 1_000_000)
-    storage.write_payments(shifted, plain, load_id=0, replace_all=True)
-    appended = append_payment_batch(spark, staging_frame(spark, HAND_WORKED[:2]), plain)
+    storage.write_payments(shifted, plain, load_id="initial", replace_all=True)
+    appended = append_payment_batch(spark, staging_frame(spark, HAND_WORKED[:2]), plain, load_id="2024-07")
     assert appended.agg(F.min("payment_id")).first()[0] > shifted.agg(F.max("payment_id")).first()[0]
 
 
