@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitas.llm.near_duplicates import GOLDEN, scramble
-from civitas.llm.shared import checkpointed
+from civitas.llm.shared import WORD, checkpointed
 
 # Word counts are kept in this many hashed cells, so their table has one size for any corpus.
 CELLS = 1 << 16
@@ -173,8 +173,9 @@ def drop_similar_lines(documents: DataFrame, threshold: float = 0.8) -> DataFram
     A document none of whose words are left is dropped; one that had none to begin with is kept.
     """
     repeated = similar_lines(documents, threshold).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_lines"))
-    joined = documents.join(repeated, F.col("doc_id") == F.col("_id"), "left")
-    lines = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_lines", i))
-    left = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    cleaned = joined.withColumn("_left", left).where(F.col("_lines").isNull() | F.col("_left").rlike(r"[^\x20\x09-\x0D]"))
-    return cleaned.select(*(F.col("_left").alias(c) if c == "text" else documents[c] for c in documents.columns))
+    rows = documents.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_id")).join(repeated, "_id", "left")
+    text = F.col("_row.text")
+    lines = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_lines", i))
+    left = F.when(F.col("_lines").isNull(), text).otherwise(F.array_join(lines, "\n"))
+    cleaned = rows.withColumn("_left", left).where(F.col("_lines").isNull() | F.col("_left").rlike(WORD))
+    return cleaned.select(*(F.col("_left").alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in documents.columns))

@@ -134,10 +134,6 @@ def draw_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
 
     Repeated draws repeat the row. Expects unique doc_ids.
     """
-    drawn = mix.select(F.col("doc_id").alias("_id"), F.explode("draws").alias("_draw"))
-    rows = documents.join(drawn, F.col("doc_id") == F.col("_id"))
-    return (
-        rows.repartition("_draw.shard")
-        .sortWithinPartitions("_draw.shard", "_draw.place")
-        .select(*(documents[c] for c in documents.columns))
-    )
+    drawn = mix.select("doc_id", F.explode("draws").alias("_draw"))
+    rows = documents.select(F.struct("*").alias("_row"), "doc_id").join(drawn, "doc_id")
+    return rows.repartition("_draw.shard").sortWithinPartitions("_draw.shard", "_draw.place").select("_row.*")

@@ -234,5 +234,6 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The documents that are the first of their class, with all their columns."""
-    later = near_duplicates(documents, width, threshold).where("class_id <> doc_id").select(F.col("doc_id").alias("_later"))
-    return documents.join(later, F.col("doc_id") == F.col("_later"), "left_anti")
+    later = near_duplicates(documents, width, threshold).where("class_id <> doc_id").select("doc_id")
+    rows = documents.select(F.struct("*").alias("_row"), F.col("doc_id").cast("long").alias("doc_id"))
+    return rows.join(later, "doc_id", "left_anti").select("_row.*")

@@ -196,7 +196,7 @@ def nearest_neighbours(
 
     def search(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         if not len(asked) or not len(stored):
-            return pd.DataFrame({"query_id": [], "hits": []})
+            return pd.DataFrame({"query_id": np.empty(0, int), "hits": np.empty(0, object)})
         ids, points, found = stored["vec_id"].to_numpy(), matrix(stored["embedding"]), []
         for start in range(0, len(asked), 256):
             some = asked.iloc[start : start + 256]
