@@ -21,7 +21,7 @@ from civitas.llm.shared import checkpointed
 BANDS, ROWS = 25, 5
 REGISTERS = BANDS * ROWS
 # Buckets above this size are compared inside tasks, in blocks of as many, not as a table of pairs.
-LARGE = 200
+LARGE = 50
 # Shingles whose arrivals are drawn together.
 CHUNK = 300_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
