@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civitas.llm.shared import checkpointed, word_count
+from civitas.llm.shared import checkpointed, let, word_count
 
 # A condition is (statistic, is_upper, threshold): statistic <= threshold, or > threshold if is_upper.
 Condition = tuple[str, bool, float]
@@ -26,28 +26,28 @@ STATISTICS = [
 ]
 
 
-def with_statistics(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Add the statistics of each whole text as columns; a null text counts as empty."""
-    value = F.coalesce(F.col(text), F.lit(""))
-    per_word = lambda count: count / F.greatest("words", F.lit(1))
-    return (
-        documents.withColumns(
-            {"words": word_count(value), "_words": F.split(value, r"[\x20\x09-\x0D]+"), "_lines": F.split(value, "\n")}
-        )
-        .withColumns(
-            {
-                "word_length": per_word(F.length(value)),
-                "upper_share": per_word(F.regexp_count(value, F.lit(r"\p{Lu}"))),
-                "symbol_share": per_word(F.regexp_count(value, F.lit(r"[#*$%&|<>{}\[\]\\^~=+@_]"))),
-                "exclaim_share": per_word(F.regexp_count(value, F.lit("[!?]"))),
-                "digit_share": per_word(F.regexp_count(value, F.lit("[0-9]"))),
-                "stop_share": per_word(F.regexp_count(value, F.lit("[.,;:]"))),
-                "distinct_words": F.size(F.array_distinct("_words")) / F.size("_words"),
-                "distinct_lines": F.size(F.array_distinct("_lines")) / F.size("_lines"),
-            }
-        )
-        .drop("_words", "_lines")
+def text_statistics(text: Column) -> Column:
+    """A struct of the statistics of a whole text; a null text counts as empty.
+
+    One expression that reads the text once for each count, also where Spark moves it into a filter.
+    """
+    text = F.coalesce(text, F.lit(""))
+    count = lambda pattern: F.regexp_count(text, F.lit(pattern))
+    distinct = lambda pattern: let(F.split(text, pattern), lambda parts: F.size(F.array_distinct(parts)) / F.size(parts))
+    counts = F.struct(
+        word_count(text).alias("words"),
+        F.length(text).alias("word_length"),
+        count(r"\p{Lu}").alias("upper_share"),
+        count(r"[#*$%&|<>{}\[\]\\^~=+@_]").alias("symbol_share"),
+        count("[!?]").alias("exclaim_share"),
+        count("[0-9]").alias("digit_share"),
+        count("[.,;:]").alias("stop_share"),
+        distinct(r"[\x20\x09-\x0D]+").alias("distinct_words"),
+        distinct("\n").alias("distinct_lines"),
     )
+    whole = {"words", "distinct_words", "distinct_lines"}
+    per_word = lambda row, name: row[name] if name in whole else row[name] / F.greatest(row["words"], F.lit(1))
+    return let(counts, lambda row: F.struct(*(per_word(row, name).alias(name) for name in STATISTICS)))
 
 
 def tree_paths(description: str) -> list[tuple[Condition, ...]]:
@@ -64,11 +64,11 @@ def tree_paths(description: str) -> list[tuple[Condition, ...]]:
     return paths
 
 
-def rule_column(rule: tuple[Condition, ...]) -> Column:
-    """1.0 where every condition of the rule holds, else 0.0."""
+def rule_column(rule: tuple[Condition, ...], statistics: Column) -> Column:
+    """1.0 where a struct of statistics meets every condition of the rule, else 0.0."""
     holds = F.lit(True)
     for statistic, is_upper, threshold in rule:
-        column = F.col(statistic)
+        column = statistics[statistic]
         holds = holds & (column > threshold if is_upper else column <= threshold)
     return holds.cast("double")
 
@@ -80,12 +80,16 @@ class RuleModel:
     intercept: float
     rules: tuple[tuple[tuple[Condition, ...], float], ...]
 
-    def score(self) -> Column:
-        """Probability of label 1, from the columns of :func:`with_statistics`."""
-        total = F.lit(self.intercept)
-        for rule, weight in self.rules:
-            total = total + rule_column(rule) * weight
-        return 1 / (1 + F.exp(-total))
+    def score(self, text: Column) -> Column:
+        """Probability of label 1, from the whole text."""
+
+        def logistic(statistics: Column) -> Column:
+            total = F.lit(self.intercept)
+            for rule, weight in self.rules:
+                total = total + rule_column(rule, statistics) * weight
+            return 1 / (1 + F.exp(-total))
+
+        return let(text_statistics(text), logistic)
 
 
 def fit_rules(
@@ -100,13 +104,13 @@ def fit_rules(
     known = labelled.where(F.col("label").isNotNull())
     chosen = known.select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     sample = known.drop("label").join(F.broadcast(chosen), "doc_id")
-    sample = with_statistics(sample).select(F.col("label").cast("double").alias("label"), *STATISTICS)
+    sample = sample.select(F.col("label").cast("double").alias("label"), text_statistics(F.col("text")).alias("statistics"))
     sample = checkpointed(sample.repartition(8))
     counts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     if len(counts) < 2:
         ones, rows = counts.get(1.0, 0), sum(counts.values())
         return RuleModel(math.log((ones + 1) / (rows - ones + 1)), ())
-    features = VectorAssembler(inputCols=STATISTICS, outputCol="features").transform(sample)
+    features = VectorAssembler(inputCols=STATISTICS, outputCol="features").transform(sample.select("label", "statistics.*"))
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", minInstancesPerNode=5, seed=seed
     ).fit(features)
@@ -114,7 +118,7 @@ def fit_rules(
     if not rules:
         return RuleModel(math.log((counts[1.0] + 1) / (counts[0.0] + 1)), ())
     names = [f"rule_{i}" for i in range(len(rules))]
-    fired = sample.select("label", *(rule_column(rule).alias(name) for name, rule in zip(names, rules, strict=True)))
+    fired = sample.select("label", *(rule_column(rule, F.col("statistics")).alias(name) for name, rule in zip(names, rules, strict=True)))
     fired = VectorAssembler(inputCols=names, outputCol="features").transform(fired).select("label", "features")
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=60, standardization=False).fit(fired.cache())
     fired.unpersist()
@@ -126,10 +130,6 @@ def fit_rules(
 def score_quality(documents: DataFrame, model: RuleModel) -> DataFrame:
     """Add ``score`` (0 to 1, higher is better) to every document, from its whole text.
 
-    Null and empty texts are scored like any other. Columns of ``documents`` named like a
-    statistic are not touched.
+    Null and empty texts are scored like any other. A column named score is replaced.
     """
-    narrow = documents.select(F.struct("*").alias("_row"), F.col("text"))
-    scored = with_statistics(narrow).select("_row", model.score().alias("_score"))
-    kept = [F.col("_row")[c].alias(c) for c in documents.columns if c != "score"]
-    return scored.select(*kept, F.col("_score").alias("score"))
+    return documents.withColumn("score", model.score(F.col("text")))

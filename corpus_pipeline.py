@@ -16,7 +16,7 @@ from civitas.llm.line_dedup import drop_similar_lines
 from civitas.llm.mixing import draw_documents, mix_documents
 from civitas.llm.near_duplicates import drop_near_duplicates
 from civitas.llm.packing import pack_documents
-from civitas.llm.quality_rules import fit_rules, score_quality
+from civitas.llm.quality_rules import fit_rules
 from civitas.llm.shared import checkpoint_folder, word_count
 
 
@@ -24,7 +24,7 @@ def keep_good_documents(spark: SparkSession, documents: DataFrame, root: str) ->
     """Drop the documents that the quality classifier, learned from ``labels``, rejects."""
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     model = fit_rules(documents.select("doc_id", "text").join(labels, "doc_id"))
-    return score_quality(documents, model).where("score >= 0.5").select(documents.columns)
+    return documents.where(model.score(F.col("text")) >= 0.5)
 
 
 def remove_repeated_lines(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
