@@ -147,7 +147,8 @@ def similar_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     place = F.struct("doc_id", "line")
     sets = lines.groupBy("digest").agg(F.min(F.struct("doc_id", "line", "size", "prefix")).alias("head"))
     sets = checkpointed(sets.select("digest", "head.*"))
-    rows = sets.select("digest", place.alias("at"), "size", F.posexplode("prefix").alias("pos", "word"))
+    by_word = lambda sets: sets.select("digest", place.alias("at"), "size", F.posexplode("prefix").alias("pos", "word"))
+    rows = by_word(sets).repartition("word")
 
     fits = lambda of: may_match(F.col("size"), F.col("pos"), F.col(f"{of}.size"), F.col(f"{of}.pos"), threshold)
     heads = rows.groupBy("word").agg(F.min(F.struct("at", "size", "pos")).alias("head"), F.count("*").alias("n"))
@@ -155,7 +156,7 @@ def similar_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     first = checkpointed(first.select("digest", F.col("at").alias("x"), F.col("head.at").alias("y")).distinct())
     matched = checkpointed(verify_lines(first, narrow, threshold))
 
-    open_rows = rows.join(matched, "digest", "left_anti")
+    open_rows = by_word(sets.join(matched, "digest", "left_anti"))
     earlier = rows.select("word", F.struct("at", "size", "pos").alias("other"))
     later = open_rows.join(earlier, "word").where((F.col("at") > F.col("other.at")) & fits("other"))
     later = later.select("digest", F.col("at").alias("x"), F.col("other.at").alias("y")).distinct()
