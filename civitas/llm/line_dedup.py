@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitas.llm.near_duplicates import GOLDEN, scramble
-from civitas.llm.shared import WORD, checkpointed
+from civitas.llm.shared import WORD, stored
 
 # Word counts are kept in this many hashed cells, so their table has one size for any corpus.
-CELLS = 1 << 16
+CELLS = 1 << 18
 LINE = "doc_id bigint, line int, words binary"
 
 
@@ -39,7 +39,7 @@ def words_of_lines(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def word_rarity(documents: DataFrame) -> np.ndarray:
-    """The logarithmic frequency class of each cell of hashed words, over all documents."""
+    """The frequency class of each cell of hashed words, over all documents: two for every doubling."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(CELLS, dtype=np.int64)
@@ -51,14 +51,15 @@ def word_rarity(documents: DataFrame) -> np.ndarray:
 
     counted = documents.select("text").mapInPandas(count, "cell int, words bigint")
     rarity = np.zeros(CELLS, dtype=np.uint64)
-    for row in counted.groupBy("cell").agg(F.sum("words").alias("words")).collect():
-        rarity[row["cell"]] = int(row["words"]).bit_length()
+    counts = counted.groupBy("cell").agg(F.sum("words").alias("words")).toPandas()
+    rarity[counts["cell"]] = np.minimum(63, 2 * np.log2(counts["words"])).astype(np.uint64)
     return rarity
 
 
 def line_sets(documents: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
-    """Each line with words: a digest of its set of words, the set's size, and its prefix.
+    """Each line with words: a digest of its set of words, the set's size, parity bits and prefix.
 
+    Each word flips one of 64 bits, so two sets differ in at least as many words as they do in bits.
     The prefix holds the rarest words: any line similar enough shares at least one of them. Rarity
     is a word's frequency class, then its length, then its hash, the same order everywhere.
     """
@@ -87,22 +88,35 @@ def line_sets(documents: DataFrame, rarity: np.ndarray, threshold: float) -> Dat
                     "line": lines[start],
                     "digest": np.add.reduceat(scramble(token + GOLDEN), first).view(np.int64),
                     "size": size,
+                    "bits": np.bitwise_xor.reduceat(np.uint64(1) << (scramble(token) >> np.uint64(58)), first).view(np.int64),
                     "prefix": [short[a : a + n] for a, n in zip(first, prefix, strict=True)],
                 }
             )
 
-    schema = "doc_id bigint, line int, digest bigint, size int, prefix array<int>"
+    schema = "doc_id bigint, line int, digest bigint, size int, bits bigint, prefix array<int>"
     return documents.mapInPandas(order, schema)
 
 
-def may_match(n: Column, i: Column, m: Column, j: Column, threshold: float) -> Column:
-    """Whether sets of sizes n and m whose first common word has places i and j can be similar."""
-    lengths = F.least(n, m) >= F.greatest(n, m) * threshold - 1e-9
-    return lengths & (F.least(n - i, m - j) >= (n + m) * (threshold / (1 + threshold)) - 1e-9)
+def may_match(x: str, y: str, threshold: float) -> Column:
+    """Whether line x comes after line y and their sets can be similar.
+
+    Judged by the sets' sizes, the places of the common word in both orders, and the parity bits. A
+    negative size takes x out of the search.
+    """
+    at = lambda row: F.struct(F.col(f"{row}.doc_id"), F.col(f"{row}.line"))
+    n, m = F.col(f"{x}.size"), F.abs(F.col(f"{y}.size"))
+    rest = F.least(n - F.col(f"{x}.pos"), m - F.col(f"{y}.pos"))
+    apart = F.bit_count(F.col(f"{x}.bits").bitwiseXOR(F.col(f"{y}.bits")))
+    return (
+        (F.least(n, m) >= F.greatest(n, m) * threshold - 1e-9)
+        & (rest >= (n + m) * (threshold / (1 + threshold)) - 1e-9)
+        & (apart <= (n + m) * ((1 - threshold) / (1 + threshold)) + 1e-9)
+        & (at(x) > at(y))
+    )
 
 
 def verify_lines(pairs: DataFrame, documents: DataFrame, threshold: float) -> DataFrame:
-    """Digests of the lines x that really are similar to an earlier line y, judged by their words."""
+    """doc_id and line of the lines x that really are similar to an earlier line y, judged by their words."""
     asked = pairs.select(F.explode(F.array("x", "y")).alias("at")).distinct()
     wanted = asked.groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_set("at.line").alias("lines"))
 
@@ -121,13 +135,13 @@ def verify_lines(pairs: DataFrame, documents: DataFrame, threshold: float) -> Da
                 left, right = set(left.split()), set(right.split())
                 common = len(left & right)
                 similar.append(common >= threshold * (len(left) + len(right) - common) - 1e-9)
-            yield batch.loc[similar, ["digest"]]
+            yield batch.loc[similar, ["doc_id", "line"]]
 
-    words = checkpointed(documents.join(wanted, "doc_id").mapInPandas(extract, LINE))
+    words = stored(documents.join(wanted, "doc_id").mapInPandas(extract, LINE))
     at = F.struct("doc_id", "line")
     joined = pairs.join(words.select(at.alias("x"), F.col("words").alias("left")), "x")
     joined = joined.join(words.select(at.alias("y"), F.col("words").alias("right")), "y")
-    return joined.select("digest", "left", "right").mapInPandas(compare, "digest bigint").distinct()
+    return joined.select("x.*", "left", "right").mapInPandas(compare, "doc_id bigint, line int").distinct()
 
 
 def similar_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -139,33 +153,37 @@ def similar_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     words, and null texts, are never reported. Rows that repeat a doc_id count as one document.
 
     Lines with equal sets are found by digest and represented by the first of them. The others are
-    first compared with the earliest line of each rare word; only lines that this leaves
-    unmatched meet the rest, so a group of near copies never makes all its pairs.
+    first compared with the earliest line of equal size for each rare word; only lines that this
+    leaves unmatched meet the rest, so a group of near copies never makes all its pairs.
     """
     narrow = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    lines = checkpointed(line_sets(narrow, word_rarity(narrow), threshold))
-    place = F.struct("doc_id", "line")
-    sets = lines.groupBy("digest").agg(F.min(F.struct("doc_id", "line", "size", "prefix")).alias("head"))
-    sets = checkpointed(sets.select("digest", "head.*"))
-    by_word = lambda sets: sets.select("digest", place.alias("at"), "size", F.posexplode("prefix").alias("pos", "word"))
-    rows = by_word(sets).repartition("word")
-
-    fits = lambda of: may_match(F.col("size"), F.col("pos"), F.col(f"{of}.size"), F.col(f"{of}.pos"), threshold)
-    heads = rows.groupBy("word").agg(F.min(F.struct("at", "size", "pos")).alias("head"), F.count("*").alias("n"))
-    first = rows.join(heads.where("n > 1").drop("n"), "word").where((F.col("at") > F.col("head.at")) & fits("head"))
-    first = checkpointed(first.select("digest", F.col("at").alias("x"), F.col("head.at").alias("y")).distinct())
-    matched = checkpointed(verify_lines(first, narrow, threshold))
-
-    open_rows = by_word(sets.join(matched, "digest", "left_anti"))
-    earlier = rows.select("word", F.struct("at", "size", "pos").alias("other"))
-    later = open_rows.join(earlier, "word").where((F.col("at") > F.col("other.at")) & fits("other"))
-    later = later.select("digest", F.col("at").alias("x"), F.col("other.at").alias("y")).distinct()
-    later = checkpointed(later.join(first, ["digest", "x", "y"], "left_anti"))
-    matched = matched.union(verify_lines(later, narrow, threshold)).withColumn("similar", F.lit(True))
-
-    kept = sets.select("digest", place.alias("first")).join(matched, "digest", "left")
+    lines = stored(line_sets(narrow, word_rarity(narrow), threshold))
+    sets = lines.groupBy("digest").agg(F.min(F.struct("doc_id", "line", "size", "bits", "prefix")).alias("head"))
+    sets = stored(sets.select("digest", "head.*"))
+    by_word = lambda sets: sets.select("doc_id", "line", "size", "bits", F.posexplode("prefix").alias("pos", "word"))
+    pair = lambda x, y: [F.struct(f"{row}.doc_id", f"{row}.line").alias(name) for row, name in ((x, "x"), (y, "y"))]
+
+    # Of two sets of equal size, the first common word stands further up than in other pairs.
+    near_top = F.col("size") - F.col("pos") >= F.col("size") * (2 * threshold / (1 + threshold)) - 1e-9
+    rows = by_word(sets).where(near_top).repartition("word", "size")
+    heads = rows.groupBy("word", "size").agg(F.min(F.struct("doc_id", "line", "size", "pos", "bits")).alias("y"), F.count("*").alias("n"))
+    first = rows.select("word", "size", F.struct("doc_id", "line", "size", "pos", "bits").alias("x"))
+    first = first.join(heads.where("n > 1"), ["word", "size"]).where(may_match("x", "y", threshold))
+    first = stored(first.select(*pair("x", "y")).distinct())
+    matched = stored(verify_lines(first, narrow, threshold).withColumn("similar", F.lit(True)))
+
+    # Matched lines only serve as earlier ones. Both sides of the join are the same table, dealt out once.
+    marked = sets.join(matched, ["doc_id", "line"], "left")
+    rows = by_word(marked.withColumn("size", F.when(F.col("similar"), -F.col("size")).otherwise(F.col("size"))))
+    later = rows.alias("x").join(rows.alias("y"), (F.col("x.word") == F.col("y.word")) & may_match("x", "y", threshold))
+    later = stored(later.select(*pair("x", "y")).distinct().join(first, ["x", "y"], "left_anti"))
+    matched = matched.union(verify_lines(later, narrow, threshold).withColumn("similar", F.lit(True)))
+
+    kept = sets.select("digest", "doc_id", "line").join(matched, ["doc_id", "line"], "left")
+    kept = kept.select("digest", F.struct("doc_id", "line").alias("first"), "similar")
     judged = lines.select("digest", "doc_id", "line").join(kept, "digest")
-    return judged.where(F.col("similar").isNotNull() | (place > F.col("first"))).select("doc_id", "line").distinct()
+    later = F.struct("doc_id", "line") > F.col("first")
+    return judged.where(F.col("similar").isNotNull() | later).select("doc_id", "line").distinct()
 
 
 def drop_similar_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
