@@ -275,23 +275,6 @@ def median_beneficiaries(
     )
 
 
-def _ranked_top(groups: DataFrame, k: int, category: str) -> DataFrame:
-    """The k groups with the highest exact mean; rank counts strictly higher means.
-
-    ``orderBy().limit()`` plans as a per-task top-k merged once, so only k rows per task
-    move; ranking those k rows equals ranking the whole list.
-    """
-    top = groups.orderBy(F.col("mean_exact").desc(), "state", "municipality_name").limit(k)
-    w = Window.orderBy(F.col("mean_exact").desc())
-    return top.select(
-        F.lit(category).alias("category"),
-        F.rank().over(w).cast("int").alias("rank"),
-        "municipality_name",
-        "state",
-        F.col("mean_exact").cast("double").alias("mean_amount"),
-    )
-
-
 def top_municipalities(
     payments: DataFrame,
     municipalities: DataFrame,
@@ -301,15 +284,25 @@ def top_municipalities(
 ) -> DataFrame:
     """Top k (name, state) groups by mean payment, among the focus states and nationally.
 
-    Both lists come from one aggregate. Means are compared as exact decimal quotients.
+    Both lists come from one aggregate, whose groups are bounded by the registry: a group of a
+    focus state enters both. Means are compared as exact decimal quotients.
     """
     paid = with_registry(payments.where(in_year("reference_month", year)), municipalities)
     groups = paid.groupBy("municipality_name", "state").agg(
         (F.sum("amount") / F.count(F.lit(1)).cast("decimal(20,0)")).alias("mean_exact")
     )
-    focus = _ranked_top(groups.where(F.col("state").isin(list(focus_states))), k, "focus")
-    national = _ranked_top(groups, k, "national")
-    return focus.unionByName(national).orderBy("rank", "category", "state", "municipality_name")
+    national = F.array(F.lit("national"))
+    categories = F.when(F.col("state").isin(list(focus_states)), F.array(F.lit("focus"), F.lit("national"))).otherwise(national)
+    best_first = F.col("mean_exact").desc()
+    lists = Window.partitionBy("category")
+    return (
+        groups.withColumn("category", F.explode(categories))
+        .withColumn("rank", F.rank().over(lists.orderBy(best_first)).cast("int"))
+        .withColumn("place", F.row_number().over(lists.orderBy(best_first, "state", "municipality_name")))
+        .where(F.col("place") <= k)
+        .select("category", "rank", "municipality_name", "state", F.col("mean_exact").cast("double").alias("mean_amount"))
+        .orderBy("rank", "category", "state", "municipality_name")
+    )
 
 
 def payment_bands(
