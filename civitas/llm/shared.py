@@ -41,7 +41,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, as a compressed table: a fraction of the disk for wide or long tables."""
+    """Like ``checkpointed``, as a compressed table: a fraction of the disk for wide or long tables.
+
+    The result is read when it is used, so its files stay in the checkpoint folder after the session.
+    """
     folder = f"{checkpoint_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
     df.write.parquet(folder, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
