@@ -1,7 +1,8 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and an exact check.
 
-A document is a weighted set of five-word shingles. Its signature estimates the probability Jaccard
-similarity to another one's; documents that agree in a band of it are compared shingle by shingle.
+A document is a set of five-word shingles. Its signature estimates the Jaccard similarity to another
+one's; documents that agree in a band of it are compared shingle by shingle. Documents that repeat
+shingles have a second signature, in which these weigh more.
 """
 
 from __future__ import annotations
@@ -78,6 +79,12 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def weighted_bands(sets: list[np.ndarray], weights: list[np.ndarray]) -> np.ndarray:
+    """The band keys of each set of shingles under the given weights."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    return band_keys(signatures(owner, np.concatenate(sets), np.concatenate(weights), len(sets)))
+
+
 def sketch_documents(documents: DataFrame, width: int) -> DataFrame:
     """doc_id, a digest of the set of shingles, and the band keys, of each text that has words."""
 
@@ -86,11 +93,15 @@ def sketch_documents(documents: DataFrame, width: int) -> DataFrame:
             ids, digests, sets, counts, held = [], [], [], [], 0
 
             def flush() -> pd.DataFrame:
-                owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-                # Repeats weigh little more, so that the estimate stays near the plain similarity.
-                weight = 1 + np.log(np.concatenate(counts))
-                keys = band_keys(signatures(owner, np.concatenate(sets), weight, len(sets)))
-                return pd.DataFrame({"doc_id": ids, "digest": digests, "bands": list(keys)})
+                # Equal weights find every pair of similar sets, however often either text repeats a shingle.
+                keys = list(weighted_bands(sets, [np.ones(len(s)) for s in sets]))
+                # Without repeats, the weighted signature is the same.
+                repeating = [i for i, count in enumerate(counts) if count.max() > 1]
+                if repeating:
+                    weighted = weighted_bands([sets[i] for i in repeating], [1 + np.log(counts[i]) for i in repeating])
+                    for i, more in zip(repeating, weighted, strict=True):
+                        keys[i] = np.union1d(keys[i], more)
+                return pd.DataFrame({"doc_id": ids, "digest": digests, "bands": keys})
 
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 shingles, count = np.unique(shingle_hashes(text, width), return_counts=True)

@@ -69,6 +69,16 @@ def test_near_duplicate_classes_match_brute_force(documents, texts):
     assert kept.columns == documents.columns and {r["doc_id"] for r in kept.collect()} == set(root)
 
 
+def test_near_duplicates_that_repeat_a_passage(spark):
+    # Made-up pairs: the second text says half of the first one a hundred times, which adds only four shingles.
+    texts = []
+    for pair in range(12):
+        words = [f"p{pair}w{i}" for i in range(60)]
+        texts += [" ".join(words), " ".join(words[:30] * 100 + words[30:])]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicates(documents).collect()} == {i: i - i % 2 for i in range(24)}
+
+
 def test_removed_spans_match_brute_force(documents, texts):
     seen, expected = set(), {}
     for doc_id, text in enumerate(texts):
