@@ -7,13 +7,10 @@ tables, never by changing files in place.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitas.functions.joins import broadcast_if_small
-from civitas.schemas import MUNICIPALITY_COLUMNS, PAYMENT_COLUMNS
 
 
 def duplicate_keys(table: DataFrame, key: str, table_name: str) -> DataFrame:
@@ -53,102 +50,67 @@ def check_foreign_keys(payments: DataFrame, persons: DataFrame, municipalities:
     )
 
 
-class DeleteResult(NamedTuple):
-    outcomes: DataFrame
-    municipalities: DataFrame
-
+def delete_restricted(municipalities: DataFrame, payments: DataFrame, codes: DataFrame) -> DataFrame:
+    """Decide requests to delete codes, each alone: one that payments still use is refused (ON DELETE RESTRICT).
 
-def delete_restricted(municipalities: DataFrame, payments: DataFrame, codes: DataFrame) -> DeleteResult:
-    """Delete requested codes unless payments still reference them (ON DELETE RESTRICT).
-
-    ``codes`` holds one ``municipality_id`` per request. Each request stands alone. The
-    reference count is an aggregate of the payments restricted (by a semi-join) to the
-    requested codes, so only those rows are counted.
+    ``codes`` holds one ``municipality_id`` per request. The payments are restricted to the requested
+    codes before they are counted.
     """
     requests = codes.select("municipality_id").distinct()
-    referencing = (
-        payments.select("municipality_id")
-        .join(requests, "municipality_id", "left_semi")
-        .groupBy("municipality_id")
-        .agg(F.count(F.lit(1)).alias("referencing_payments"))
-    )
     known = municipalities.select("municipality_id", F.lit(True).alias("known"))
-    outcomes = (
-        requests.join(referencing, "municipality_id", "left")
+    return (
+        requests.join(payments_per_code(payments, requests), "municipality_id", "left")
         .join(known, "municipality_id", "left")
         .select(
             "municipality_id",
-            F.coalesce("referencing_payments", F.lit(0)).cast("bigint").alias("referencing_payments"),
+            F.coalesce("payments", F.lit(0)).alias("referencing_payments"),
             F.when(F.col("known").isNull(), F.lit("absent"))
-            .when(F.col("referencing_payments") > 0, F.lit("refused"))
+            .when(F.col("payments") > 0, F.lit("refused"))
             .otherwise(F.lit("deleted"))
             .alias("outcome"),
         )
     )
-    deleted = outcomes.where(F.col("outcome") == "deleted").select("municipality_id")
-    kept = municipalities.join(deleted, "municipality_id", "left_anti").select(*MUNICIPALITY_COLUMNS)
-    return DeleteResult(outcomes, kept)
 
 
-class RekeyResult(NamedTuple):
-    outcomes: DataFrame
-    municipalities: DataFrame
-    payments: DataFrame
+def payments_per_code(payments: DataFrame, codes: DataFrame) -> DataFrame:
+    """Number of payments of each given code that has any."""
+    wanted = payments.select("municipality_id").join(codes.select("municipality_id"), "municipality_id", "left_semi")
+    return wanted.groupBy("municipality_id").agg(F.count(F.lit(1)).alias("payments"))
 
 
-def rekey_cascade(municipalities: DataFrame, payments: DataFrame, mapping: DataFrame) -> RekeyResult:
-    """Renumber codes (ON UPDATE CASCADE) and carry the change into the payments.
+def rekey_cascade(municipalities: DataFrame, payments: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Decide requests to renumber codes, all at once.
 
     ``mapping`` holds ``municipality_id`` (old) and ``new_municipality_id``. A request is
     'absent' when the old code is not registered, 'refused' when its new code is already
-    registered or is also the target of another request, else 'applied'. The mapping is as
-    small as the registry, so rewriting the payments is a broadcast join, not a shuffle of
-    the fact table.
+    registered or is also the target of another request, else 'applied'.
     """
     requests = mapping.select("municipality_id", "new_municipality_id")
     registered = municipalities.select("municipality_id")
     target_taken = registered.select(F.col("municipality_id").alias("new_municipality_id"), F.lit(True).alias("taken"))
-    target_shared = (
-        requests.groupBy("new_municipality_id")
-        .agg(F.count(F.lit(1)).alias("requests_for_target"))
-    )
+    target_shared = requests.groupBy("new_municipality_id").agg(F.count(F.lit(1)).alias("requests_for_target"))
     old_known = registered.select("municipality_id", F.lit(True).alias("known"))
-    judged = (
+    moved = F.when(F.col("outcome") == "applied", F.coalesce("payments", F.lit(0))).otherwise(F.lit(0))
+    return (
         requests.join(old_known, "municipality_id", "left")
         .join(target_taken, "new_municipality_id", "left")
         .join(target_shared, "new_municipality_id", "left")
+        .join(payments_per_code(payments, requests), "municipality_id", "left")
         .withColumn(
             "outcome",
             F.when(F.col("known").isNull(), F.lit("absent"))
             .when(F.col("taken").isNotNull() | (F.col("requests_for_target") > 1), F.lit("refused"))
             .otherwise(F.lit("applied")),
         )
+        .select("municipality_id", "new_municipality_id", "outcome", moved.alias("moved_payments"))
     )
-    applied = judged.where(F.col("outcome") == "applied").select("municipality_id", "new_municipality_id")
-    moved = (
-        payments.select("municipality_id")
-        .join(applied.select("municipality_id"), "municipality_id", "left_semi")
-        .groupBy("municipality_id")
-        .agg(F.count(F.lit(1)).alias("moved_payments"))
-    )
-    outcomes = judged.join(moved, "municipality_id", "left").select(
-        "municipality_id",
-        "new_municipality_id",
-        "outcome",
-        F.when(F.col("outcome") == "applied", F.coalesce("moved_payments", F.lit(0)))
-        .otherwise(F.lit(0))
-        .cast("bigint")
-        .alias("moved_payments"),
-    )
-    lookup = broadcast_if_small(applied)
-    new_municipalities = (
-        municipalities.join(lookup, "municipality_id", "left")
-        .withColumn("municipality_id", F.coalesce("new_municipality_id", "municipality_id"))
-        .select(*MUNICIPALITY_COLUMNS)
-    )
-    new_payments = (
-        payments.join(lookup, "municipality_id", "left")
-        .withColumn("municipality_id", F.coalesce("new_municipality_id", "municipality_id"))
-        .select(*PAYMENT_COLUMNS)
-    )
-    return RekeyResult(outcomes, new_municipalities, new_payments)
+
+
+def renumbered(rows: DataFrame, applied: DataFrame) -> DataFrame:
+    """Rows with the new code wherever ``applied`` renumbers theirs (ON UPDATE CASCADE).
+
+    The applied requests are at most as many as registered codes, so the rows need no shuffle.
+    """
+    new_codes = broadcast_if_small(applied.select("municipality_id", F.col("new_municipality_id").alias("_new")))
+    joined = rows.join(new_codes, "municipality_id", "left")
+    return joined.withColumn("municipality_id", F.coalesce("_new", "municipality_id")).select(*rows.columns)

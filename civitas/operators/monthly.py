@@ -132,7 +132,7 @@ def new_and_lost_beneficiaries(payments: DataFrame, municipalities: DataFrame, y
     not paid then (lost). History from any earlier period counts; later months are unused.
     """
     history = payments.where(F.col("reference_month") < F.lit(dt.date(year + 1, 1, 1)))
-    paid = registered_only(history, municipalities)
+    paid = registered_only(history, municipalities).withColumn("reference_month", F.trunc("reference_month", "month"))
     triples = paid.select("municipality_id", "person_id", "reference_month").distinct()
     by_person = Window.partitionBy("municipality_id", "person_id")
     ordered = by_person.orderBy("reference_month")
@@ -175,6 +175,7 @@ def beneficiary_change_by_month(payments: DataFrame, municipalities: DataFrame,
     own month and, shifted by one month, as the previous value of the next month.
     """
     paid = with_registry(payments.where(in_year("reference_month", year)), municipalities, ("state",))
+    paid = paid.withColumn("reference_month", F.trunc("reference_month", "month"))
     per_month = paid.groupBy("state", "reference_month").agg(F.count_distinct("person_id").alias("n"))
     votes = per_month.select(
         "state",
@@ -282,6 +283,7 @@ def benefit_changes_by_state(payments: DataFrame, municipalities: DataFrame, yea
         (F.col("reference_month") >= F.lit(dt.date(year - 1, 12, 1))) & (F.col("reference_month") < F.lit(dt.date(year + 1, 1, 1)))
     )
     paid = with_registry(history, municipalities, ("state",))
+    paid = paid.withColumn("reference_month", F.trunc("reference_month", "month"))
     per_month = paid.groupBy("state", "person_id", "reference_month").agg(F.sum("amount").alias("month_amount"))
     w = Window.partitionBy("state", "person_id").orderBy("reference_month")
     compared = (

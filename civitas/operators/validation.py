@@ -102,6 +102,12 @@ def good_rows(staging: DataFrame) -> DataFrame:
 
 
 def bad_rows(staging: DataFrame) -> DataFrame:
-    """Raw rows that break at least one rule, unchanged (what the load quarantines)."""
+    """Raw rows that break at least one rule, unchanged, with their ``violations`` (what the load quarantines)."""
     checked = checked_staging(staging)
-    return checked.where(F.size("violations") > 0).select(*STAGING_COLUMNS)
+    return checked.where(F.size("violations") > 0).select(*STAGING_COLUMNS, "violations")
+
+
+def violation_counts(quarantined: DataFrame) -> DataFrame:
+    """Per load, column and rule, the number of quarantined rows that break it. Nothing is parsed again."""
+    broken = quarantined.select("load_id", F.explode("violations").alias("v")).groupBy("load_id", "v.column_name", "v.rule")
+    return broken.agg(F.count(F.lit(1)).alias("rows"))

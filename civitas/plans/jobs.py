@@ -14,16 +14,18 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civitas.operators import approx, audit, counters, integrity, load, monthly, reports, staging_audit
+from civitas.operators import approx, audit, beneficiaries, code_history, counters, integrity, load, monthly, reports, staging_audit
 from civitas.operators.reports import DEFAULT_YEAR, EXCLUDED_STATES, FOCUS_STATES
 from civitas.operators.validation import check_staging_columns as _check_staging_columns
-from civitas.operators.validation import good_rows
+from civitas.operators.validation import good_rows, violation_counts
+from civitas.plans.maintenance import stored_beneficiary_counts
 from civitas.plans.table_function import register_profile_function
-from civitas.sources.tables import read_table, scan_tables
+from civitas.sources.tables import TableRoot, read_table, scan_tables
 
 
-def _t(spark: SparkSession, root: str):
-    return scan_tables(spark, root)
+def _t(spark: SparkSession, root: str | TableRoot) -> TableRoot:
+    """The tables under ``root``, or those already opened, so that several jobs can share one version."""
+    return root if isinstance(root, TableRoot) else scan_tables(spark, root)
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
@@ -260,12 +262,12 @@ def first_payment_counts(spark, root) -> DataFrame:
 
 def counter_lookup(spark, root, municipality_id: int) -> DataFrame:
     """One code's name and stored counter; no row for an unknown code."""
-    return counters.counter_lookup(beneficiary_counts(spark, root), municipality_id)
+    return counters.counter_lookup(stored_beneficiary_counts(spark, root), municipality_id)
 
 
 def median_from_counter(spark, root, exclude_states: Sequence[str] = EXCLUDED_STATES) -> DataFrame:
     """Per state, the exact median of stored counters over all its codes (zeros included)."""
-    return counters.median_from_counter(beneficiary_counts(spark, root), exclude_states)
+    return counters.median_from_counter(stored_beneficiary_counts(spark, root), exclude_states)
 
 
 def replay_monthly_counter_updates(spark, root) -> DataFrame:
@@ -366,3 +368,31 @@ def municipality_rank_within_state(spark, root, year: int = DEFAULT_YEAR) -> Dat
     """Every paid code ranked inside its state by distinct beneficiaries in a year."""
     t = _t(spark, root)
     return reports.municipality_rank_within_state(t.payments, t.municipalities, year)
+
+
+def spending_inequality_by_state(spark, root) -> DataFrame:
+    """Per state and year: the shares of the best paid 1% and 10% of persons, and a Gini coefficient."""
+    t = _t(spark, root)
+    return beneficiaries.spending_inequality_by_state(t.payments, t.municipalities)
+
+
+def cohort_retention_by_state(spark, root) -> DataFrame:
+    """Per state, how many of those first paid in a month are paid in each later month."""
+    t = _t(spark, root)
+    return beneficiaries.cohort_retention_by_state(t.payments, t.municipalities)
+
+
+def person_municipality_moves(spark, root) -> DataFrame:
+    """Each change of a person's paying municipality from one paid month to the next."""
+    return beneficiaries.person_municipality_moves(_t(spark, root).payments)
+
+
+def code_change_history(spark, root) -> DataFrame:
+    """The outcome of every request in ``code_requests``, and the code each municipality ends up with."""
+    t = _t(spark, root)
+    return code_history.code_change_history(read_table(spark, root, "code_requests"), t.municipalities, t.payments)
+
+
+def quarantine_summary(spark, root) -> DataFrame:
+    """Per load, column and rule, the number of raw rows that loads left out."""
+    return violation_counts(_t(spark, root).snapshot.read("quarantine"))

@@ -1,81 +1,111 @@
-"""Jobs that change the curated tables: deletes, renumbering, merges and counter backfill.
+"""Jobs that change stored tables between loads: deletes, renumbering, merges, counter backfill.
 
-Each job reads the tables under ``root`` and writes its result under ``out_root``; it
-never overwrites a table it is reading, so a failed job leaves its inputs intact.
+Each publishes one new version of the tables under ``root``. To try a job without touching them, run
+it on a branch (:func:`civitas.plans.storage.branch_tables`).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.operators import counters, integrity, load
+from civitas.operators import integrity, load
 from civitas.operators.validation import good_rows
-from civitas.plans import storage
-from civitas.sources.tables import Tables, read_table, scan_tables, table_path
-
+from civitas.plans.loading import add_persons
+from civitas.plans.storage import INITIAL_LOAD, Change, change_tables
+from civitas.plans.stored_counter import PAIR, pairs_per_code, reach_of, recount
+from civitas.schemas import MUNICIPALITY_COLUMNS
+from civitas.sources.tables import read_table, scan_tables
 
-def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
 
+def _rewrite(change: Change, table: str, rows: DataFrame, loads: list[str]) -> None:
+    """Replace some loads' rows of a table; every row stays with the load that wrote it."""
+    change.drop(table, loads)
+    change.add_loads(table, rows, loads)
 
-def delete_restricted_municipalities(
-    spark: SparkSession, root: str, code_changes: DataFrame, out_root: str
-) -> DataFrame:
-    """Apply the removal requests (rows with a null new code) unless payments still use the code.
 
-    Writes the municipalities without the deleted codes under ``out_root``; payments are
-    never changed. Returns one outcome row per request.
-    """
-    t = scan_tables(spark, root)
-    requests = code_changes.where(F.col("new_municipality_id").isNull()).select("municipality_id")
-    result = integrity.delete_restricted(t.municipalities, t.payments, requests)
-    outcomes_path = f"{out_root.rstrip('/')}/delete_outcomes"
-    _write(result.outcomes, outcomes_path)
-    _write(result.municipalities, table_path(out_root, "municipalities"))
-    return spark.read.parquet(outcomes_path)
+def _decided(change: Change, outcomes: DataFrame, action: str) -> DataFrame:
+    """Decide once: keep the outcomes as a table, from which all later steps and the caller read them."""
+    name = f"{action}-{uuid.uuid4().hex[:12]}"
+    change.add("request_outcomes", outcomes, name)
+    return change.now.read("request_outcomes", [name])
 
 
-def rekey_municipalities(spark: SparkSession, root: str, code_changes: DataFrame, out_root: str) -> DataFrame:
-    """Apply the renumbering requests (rows with a new code) to the registry and the payments.
+def delete_restricted_municipalities(spark: SparkSession, root: str, code_changes: DataFrame) -> DataFrame:
+    """Apply the removal requests (rows with a null new code) unless payments still use the code.
 
-    Writes both tables under ``out_root`` and checks that codes are still unique; returns
+    Payments are never changed. Returns one outcome row per request.
+    """
+    with change_tables(spark, root) as change:
+        requests = code_changes.where(F.col("new_municipality_id").isNull()).select("municipality_id")
+        registry = change.now.read("municipalities")
+        judged = integrity.delete_restricted(registry, change.now.read("payments"), requests)
+        outcomes = _decided(
+            change, judged.withColumnRenamed("referencing_payments", "payments").withColumn("new_municipality_id", F.lit(None)), "removal"
+        )
+        kept = registry.join(outcomes.where("outcome = 'deleted'").select("municipality_id"), "municipality_id", "left_anti")
+        _rewrite(change, "municipalities", kept, [p.load_id for p in change.now.of("municipalities")])
+    return outcomes.select("municipality_id", F.col("payments").alias("referencing_payments"), "outcome")
+
+
+def rekey_municipalities(spark: SparkSession, root: str, code_changes: DataFrame) -> DataFrame:
+    """Apply the renumbering requests (rows with a new code) to the registry, the payments and the counter.
+
+    Only loads with payments of a renumbered code are rewritten, and each payment stays with the load that
+    wrote it, so a later replay still replaces the right ones. Checks that codes are still unique, and returns
     one outcome row per request.
     """
-    t = scan_tables(spark, root)
-    mapping = code_changes.where(F.col("new_municipality_id").isNotNull())
-    result = integrity.rekey_cascade(t.municipalities, t.payments, mapping)
-    outcomes_path = f"{out_root.rstrip('/')}/rekey_outcomes"
-    _write(result.outcomes, outcomes_path)
-    outcomes = spark.read.parquet(outcomes_path)
-    _write(result.municipalities, table_path(out_root, "municipalities"))
-    storage.write_payments(result.payments, out_root, load_id=storage.INITIAL_LOAD, replace_all=True)
-    storage.record_load(spark, out_root, storage.INITIAL_LOAD, replace_all=True)
-    repeated = integrity.duplicate_keys(read_table(spark, out_root, "municipalities"), "municipality_id", "municipalities")
-    if repeated.limit(1).count():
-        raise RuntimeError("renumbering left repeated municipality codes")
-    return outcomes
-
-
-def merge_new_municipalities(spark: SparkSession, root: str, staging: DataFrame, out_root: str) -> DataFrame:
-    """Stored registry plus the batch's unseen codes, written under ``out_root``."""
-    stored = read_table(spark, root, "municipalities")
-    merged = load.merge_new_municipalities(stored, load.extract_municipalities(good_rows(staging)))
-    _write(merged, table_path(out_root, "municipalities"))
-    return read_table(spark, out_root, "municipalities")
-
-
-def merge_new_persons(spark: SparkSession, root: str, staging: DataFrame, out_root: str) -> DataFrame:
-    """Stored persons plus the batch's unseen social ids, written under ``out_root``."""
-    stored = read_table(spark, root, "persons")
-    merged = load.merge_new_persons(stored, load.extract_persons(good_rows(staging)))
-    _write(merged, table_path(out_root, "persons"))
-    return read_table(spark, out_root, "persons")
-
-
-def backfill_beneficiary_counts(spark: SparkSession, root: str, out_root: str) -> DataFrame:
-    """The registry with ``beneficiary_count`` added (0 where unpaid), written under ``out_root``."""
-    t: Tables = scan_tables(spark, root)
-    path = table_path(out_root, "municipalities")
-    _write(counters.beneficiary_counts(t.municipalities, t.payments), path)
-    return spark.read.parquet(path)
+    with change_tables(spark, root) as change:
+        mapping = code_changes.where(F.col("new_municipality_id").isNotNull())
+        registry, payments = change.now.read("municipalities"), change.now.read("payments")
+        judged = integrity.rekey_cascade(registry, payments, mapping)
+        outcomes = _decided(change, judged.withColumnRenamed("moved_payments", "payments"), "renumbering")
+        applied = outcomes.where("outcome = 'applied'").select("municipality_id", "new_municipality_id")
+        _rewrite(change, "municipalities", integrity.renumbered(registry, applied), [p.load_id for p in change.now.of("municipalities")])
+        if not integrity.duplicate_keys(change.now.read("municipalities"), "municipality_id", "municipalities").isEmpty():
+            raise RuntimeError("renumbering left repeated municipality codes")
+        touched = payments.join(F.broadcast(applied), "municipality_id", "left_semi").select("load_id").distinct()
+        loads = sorted(r[0] for r in touched.collect())
+        if loads:
+            _rewrite(change, "payments", integrity.renumbered(change.now.read("payments", loads), applied), loads)
+        if change.now.of("counters"):
+            # A new code may have had payments before it was registered, so its persons are told apart again.
+            pairs = integrity.renumbered(change.now.read("pairs"), applied).groupBy(*PAIR).agg(F.min("load_id").alias("load_id"))
+            _rewrite(change, "pairs", pairs, sorted({p.load_id for p in change.now.of("pairs")}))
+            change.put("counters", pairs_per_code(change.now.read("pairs"), "beneficiary_count"), INITIAL_LOAD)
+    return outcomes.select("municipality_id", "new_municipality_id", "outcome", F.col("payments").alias("moved_payments"))
+
+
+def merge_new_municipalities(spark: SparkSession, root: str, staging: DataFrame, load_id: str) -> DataFrame:
+    """Add the codes that only the batch has to the stored registry, and return it."""
+    with change_tables(spark, root) as change:
+        incoming = load.extract_municipalities(good_rows(staging))
+        change.add("municipalities", load.new_keys(change.now.read("municipalities"), incoming, "municipality_id"), load_id)
+    return read_table(spark, root, "municipalities")
+
+
+def merge_new_persons(spark: SparkSession, root: str, staging: DataFrame, load_id: str) -> DataFrame:
+    """Add the social ids that only the batch has to the stored persons, and return them."""
+    with change_tables(spark, root) as change:
+        good = good_rows(staging)
+        add_persons(change, load.extract_persons(good), load_id, reach_of(load.extract_payments(good)))
+    return read_table(spark, root, "persons")
+
+
+def backfill_beneficiary_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Count every municipality's beneficiaries over all payments, store the counter and return it."""
+    with change_tables(spark, root) as change:
+        recount(change)
+    return stored_beneficiary_counts(spark, root)
+
+
+def stored_beneficiary_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The registry with its stored ``beneficiary_count``, 0 where unpaid. Reads no payments."""
+    tables = scan_tables(spark, root).snapshot
+    if not tables.of("counters"):
+        raise LookupError(f"{root} has no stored counter yet; run backfill_beneficiary_counts once")
+    counts = tables.read("counters").select("municipality_id", "beneficiary_count")
+    counted = tables.read("municipalities").select(*MUNICIPALITY_COLUMNS).join(counts, "municipality_id", "left")
+    return counted.fillna(0, ["beneficiary_count"])

@@ -1,24 +1,26 @@
-"""Layout of the curated tables under a root, and the log of loads that wrote payments.
+"""Changes to the curated tables under a root, each published as one new version.
 
-Every load has a name, such as ``2024-07``, and writes its payments, its quarantined rows and
-its line of the load log to folders of its own (``load_id=<name>``). Replaying a load overwrites
-those folders, so it replaces all that the load wrote before and nothing else. Payments are
-further partitioned by ``reference_month``, which most reports filter on. The log has the
-largest payment id of each load, so the next one knows where ids start without a scan.
+Every load has a name, such as ``2024-07``. Its payments, persons, quarantined rows and so on lie in
+folders of its own, so replaying or withdrawing a load never touches what other loads wrote.
+Changes to one root must run one after another; readers may run at any time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import astuple, replace
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civitas.schemas import MUNICIPALITY_COLUMNS, PAYMENT_COLUMNS, PERSON_COLUMNS, STORED_PAYMENTS, STAGING_COLUMNS
-from civitas.sources.tables import Tables, table_path
+from civitas.schemas import PAYMENT_COLUMNS
+from civitas.session import delete_folder
+from civitas.sources.versions import INITIAL_LOAD, LAYOUT, PARTS, TOKEN, Part, Snapshot, bucket_of, exists, read_snapshot
 
 LOADS = T.StructType(
     [
@@ -28,115 +30,130 @@ LOADS = T.StructType(
         T.StructField("loaded_at", T.TimestampType(), False),
     ]
 )
-QUARANTINE = T.StructType(
-    [T.StructField(c, T.StringType(), True) for c in STAGING_COLUMNS] + [T.StructField("load_id", T.StringType(), True)]
-)
-
-
-# The load that creates or rebuilds the tables.
-INITIAL_LOAD = "initial"
-
-
-def _load_path(root: str, table: str, load_id: str) -> str:
-    if not re.fullmatch(r"\w[\w.-]*", load_id):
-        raise ValueError(f"a load is named by letters, digits, points and hyphens, not {load_id!r}")
-    return f"{_path(root, table)}/load_id={load_id}"
-
 
-def _write_load(rows: DataFrame, root: str, table: str, load_id: str, replace_all: bool, *partitions: str) -> None:
-    """Overwrite one load's folder of a table, or with ``replace_all`` the table."""
-    path = _load_path(root, table, load_id)
-    if replace_all:
-        rows, path, partitions = rows.withColumn("load_id", F.lit(load_id)), _path(root, table), ("load_id", *partitions)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partitions).parquet(path)
 
-
-def _path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table exists at ``path`` (opening one lists its files, no job runs)."""
+def measured(snapshot: Snapshot) -> Snapshot:
+    """Note each payment folder's number of rows and largest id where missing, so that no load scans for them."""
+    new = [p for p in snapshot.of("payments") if p.rows is None]
+    if not new:
+        return snapshot
+    rows = snapshot.only(new).read("payments")
+    found = {r[0]: r for r in rows.groupBy("load_id").agg(F.count(F.lit(1)), F.max("payment_id")).collect()}
+    known = {p: replace(p, rows=found[p.load_id][1], max_payment_id=found[p.load_id][2]) for p in new if p.load_id in found}
+    return replace(snapshot, parts=tuple(known.get(p, p) for p in snapshot.parts if p in known or p not in new))
+
+
+class Change:
+    """The tables as they will be once the change is published. Use it through :func:`change_tables`."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.before = read_snapshot(spark, root)
+        self.now = measured(self.before)
+        self.written: list[str] = []
+
+    def _write(self, table: str, rows: DataFrame, part: Column) -> None:
+        """Write rows to a new folder of the table, one subfolder per value of ``part``."""
+        schema, key = LAYOUT[table]
+        keys = [key] if key else []
+        rows = rows.withColumn("part", part)
+        if key == "bucket":
+            rows = rows.withColumn("bucket", bucket_of(F.col("person_id")))
+        # A batch holds many months or buckets. Written straight from the scan, every task would open
+        # a file for each; rebalancing groups rows by folder first, splitting large ones and merging small ones.
+        rows = rows.select(*schema.names, "part", *(k for k in keys if k not in schema.names)).hint("rebalance", *keys)
+        rows.write.mode("append").partitionBy("part", *keys).parquet(f"{self.now.root}/data/{table}")
+
+    def add(self, table: str, rows: DataFrame, load_id: str) -> None:
+        """Add one load's rows to a table."""
+        if not re.fullmatch(r"\w[\w.-]*", load_id):
+            raise ValueError(f"a load is named by letters, digits, points and hyphens, not {load_id!r}")
+        self.add_loads(table, rows.withColumn("load_id", F.lit(load_id)), [load_id])
+
+    def add_loads(self, table: str, rows: DataFrame, loads: list[str]) -> None:
+        """Add rows of the named loads, told apart by their ``load_id``."""
+        token = f"p{uuid.uuid4().hex[: TOKEN - 1]}"
+        folders = {load: f"data/{table}/part={token}-{load}" for load in loads}
+        self.written += [f"{self.now.root}/{folder}" for folder in folders.values()]
+        self._write(table, rows, F.concat(F.lit(f"{token}-"), F.col("load_id")))
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        # A load without rows has no folder.
+        parts = [
+            Part(table, load, folder, written_at=now)
+            for load, folder in folders.items()
+            if exists(self.spark, f"{self.now.root}/{folder}")
+        ]
+        self.now = measured(self.now.plus(*parts))
+
+    def drop(self, table: str, loads: list[str] | None = None) -> None:
+        """Leave a table's rows out of the new state, all or those of some loads. Earlier versions keep them."""
+        self.now = self.now.without(table, loads)
+
+    def put(self, table: str, rows: DataFrame, load_id: str) -> None:
+        """Put rows in the place of all that the table held."""
+        before = self.now.of(table)
+        self.add(table, rows, load_id)
+        self.now = self.now.only([p for p in self.now.parts if p not in before])
+
+    def publish(self) -> None:
+        """Make the new state the newest version: the one write that readers notice."""
+        listing = self.spark.createDataFrame([astuple(p) for p in self.now.parts], PARTS)
+        listing.coalesce(1).write.mode("error").parquet(f"{self.now.root}/versions/version={self.before.version + 1:09d}")
+
+
+@contextmanager
+def change_tables(spark: SparkSession, root: str) -> Iterator[Change]:
+    """Collect writes to the tables under ``root`` and publish them together when the block ends.
+
+    If the block fails, nothing is published and the folders it wrote are removed.
+    """
+    change = Change(spark, root)
     try:
-        spark.read.schema(LOADS).parquet(path)
-        return True
-    except AnalysisException:
-        return False
+        yield change
+        change.publish()
+    except BaseException:
+        for folder in change.written:
+            delete_folder(spark, folder)
+        raise
 
 
-def write_payments(payments: DataFrame, root: str, load_id: str, replace_all: bool = False) -> None:
-    """Write one load's payments; ``replace_all`` drops every earlier load (a rebuild).
+def branch_tables(spark: SparkSession, source: str, root: str) -> str:
+    """Start a new root with the present state of another, without copying data.
 
-    A batch holds mostly one reference month plus a tail of late months. Written straight
-    from the scan, every task would open one file per month it touches; the rebalance hint
-    lets adaptive execution group rows by month into partitions of a sensible size first
-    (splitting the big month, merging the small ones), so each load adds few, well-sized
-    files. Ids are assigned before this shuffle, so they do not depend on it.
+    Changes to either leave the other as it is. The new root reads the source's files, so keep them.
     """
-    stored = payments.select(*PAYMENT_COLUMNS).hint("rebalance", "reference_month")
-    _write_load(stored, root, "payments", load_id, replace_all, "reference_month")
-
-
-def write_quarantine(bad: DataFrame, root: str, load_id: str, replace_all: bool = False) -> None:
-    """Keep a load's bad raw rows unchanged, tagged with the load."""
-    _write_load(bad.select(*STAGING_COLUMNS), root, "quarantine", load_id, replace_all)
+    with change_tables(spark, root) as change:
+        if change.now.parts:
+            raise ValueError(f"{root} already holds tables")
+        there = measured(read_snapshot(spark, source))
+        change.now = change.now.plus(
+            *(Part(p.table, p.load_id, there.path(p), p.rows, p.max_payment_id, p.written_at) for p in there.parts)
+        )
+    return root
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE).parquet(_path(root, "quarantine"))
-
-
-def record_load(spark: SparkSession, root: str, load_id: str, replace_all: bool = False) -> None:
-    """Log a finished load: its largest payment id and payment count (read from its partitions)."""
-    written = read_stored_payments(spark, root).where(F.col("load_id") == load_id)
-    summary = written.agg(
-        F.max("payment_id").alias("max_payment_id"), F.count(F.lit(1)).alias("payments")
-    ).select(
-        F.col("max_payment_id").cast("bigint"),
-        F.col("payments").cast("bigint"),
-        F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp").alias("loaded_at"),
-    )
-    _write_load(summary.coalesce(1), root, "loads", load_id, replace_all)
+    """The raw rows that loads left out, with their ``load_id`` and the rules each row breaks."""
+    return read_snapshot(spark, root).read("quarantine")
 
 
 def read_loads(spark: SparkSession, root: str) -> DataFrame:
-    path = _path(root, "loads")
-    if not _exists(spark, path):
-        return spark.createDataFrame([], LOADS)
-    return spark.read.schema(LOADS).parquet(path)
+    """The log of loads: how many payments each has, its largest payment id, and when it was written."""
+    parts = read_snapshot(spark, root).of("payments")
+    return spark.createDataFrame([(p.load_id, p.max_payment_id, p.rows or 0, p.written_at) for p in parts], LOADS)
 
 
-def read_stored_payments(spark: SparkSession, root: str) -> DataFrame:
-    """Payments with the ``load_id`` that wrote them."""
-    return spark.read.schema(STORED_PAYMENTS).parquet(_path(root, "payments"))
-
-
-def ids_start_after(spark: SparkSession, root: str, load_id: str) -> int:
-    """Largest payment id written by any other load (0 when there is none).
-
-    Read from the load log; a root whose payments were written without a log falls back to
-    one scan of the stored ids. (Payments must be in this module's layout, partitioned by
-    reference month and load, for a load to add partitions next to them.)
-    """
-    if not _exists(spark, _path(root, "loads")):
-        payments_path = _path(root, "payments")
-        if not _exists(spark, payments_path):
-            return 0
-        value = spark.read.parquet(payments_path).agg(F.max("payment_id")).first()[0]
-        return int(value or 0)
-    value = read_loads(spark, root).where(F.col("load_id") != load_id).agg(F.max("max_payment_id")).first()[0]
-    return int(value or 0)
-
-
-def write_tables(spark: SparkSession, tables: Tables, root: str, load_id: str = INITIAL_LOAD) -> None:
-    """Create or fully replace the curated tables under ``root`` in the standard layout."""
-    tables.municipalities.select(*MUNICIPALITY_COLUMNS).write.mode("overwrite").parquet(table_path(root, "municipalities"))
-    tables.persons.select(*PERSON_COLUMNS).write.mode("overwrite").parquet(table_path(root, "persons"))
-    write_payments(tables.payments, root, load_id, replace_all=True)
-    record_load(spark, root, load_id, replace_all=True)
+def ids_start_after(snapshot: Snapshot, load_id: str) -> int:
+    """Largest payment id written by any other load (0 when there is none)."""
+    return max((p.max_payment_id for p in snapshot.of("payments") if p.load_id != load_id), default=0)
 
 
 def loaded_payments(spark: SparkSession, root: str, load_ids) -> DataFrame:
     """The payments written by the given loads, in the six curated columns."""
-    ids = list(load_ids)
-    return read_stored_payments(spark, root).where(F.col("load_id").isin(ids)).select(*PAYMENT_COLUMNS)
+    return read_snapshot(spark, root).read("payments", list(load_ids)).select(*PAYMENT_COLUMNS)
+
+
+__all__ = [
+    "INITIAL_LOAD", "Change", "branch_tables", "change_tables", "ids_start_after", "loaded_payments", "read_loads",
+    "read_quarantine",
+]

@@ -62,8 +62,28 @@ MAX_STATE = 2
 MAX_PERSON_NAME = 150
 MAX_TAX_ID = 14
 
-# Stored payments carry the load that wrote them as a second partition level, so a load
-# can be replayed by overwriting its own partitions.
-STORED_PAYMENTS = T.StructType(PAYMENTS.fields + [T.StructField("load_id", T.StringType(), True)])
+# Distinct (code, person) pairs with a payment: the state behind the beneficiary counter.
+PAIRS = T.StructType(
+    [T.StructField("municipality_id", T.IntegerType(), False), T.StructField("person_id", T.LongType(), False)]
+)
+
+# Distinct beneficiaries of every code that was ever paid, registered or not.
+COUNTERS = T.StructType(
+    [T.StructField("municipality_id", T.IntegerType(), False), T.StructField("beneficiary_count", T.LongType(), False)]
+)
+
+# Raw rows that a load left out, as delivered, with the rules each of them breaks.
+VIOLATIONS = T.ArrayType(
+    T.StructType([T.StructField("column_name", T.StringType(), True), T.StructField("rule", T.StringType(), True)])
+)
+QUARANTINE = T.StructType([*STAGING.fields, T.StructField("violations", VIOLATIONS, True)])
 
-COUNTS = T.StructType(MUNICIPALITIES.fields + [T.StructField("beneficiary_count", T.LongType(), False)])
+# Decisions on requests to remove or renumber a code.
+REQUEST_OUTCOMES = T.StructType(
+    [
+        T.StructField("municipality_id", T.IntegerType(), False),
+        T.StructField("new_municipality_id", T.IntegerType(), True),
+        T.StructField("outcome", T.StringType(), False),
+        T.StructField("payments", T.LongType(), False),
+    ]
+)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -18,7 +22,7 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Streaming counters keep one state entry per (municipality, person) pair ever seen.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
-    # Checkpointed intermediate data (the checked raw batch of a load) is removed once unused.
+    # Checkpointed intermediate data is removed once unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -70,6 +74,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has made itself, on whatever file system it lies."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def kept_meanwhile(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` computed once and kept as a table in the checkpoint folder until the block ends.
+
+    Every step inside the block reads the table, and a lost executor recomputes nothing before it.
+    """
+    spark = df.sparkSession
+    folder = f"{checkpoint_root(spark)}/batch-{uuid.uuid4().hex}"
+    try:
+        df.write.parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        delete_folder(spark, folder)
+
+
 def use_rocksdb_state_store(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (on local disk, checkpointed) rather than in the JVM heap.
 

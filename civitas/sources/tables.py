@@ -1,16 +1,16 @@
-"""The curated table root: one folder per table under a root path."""
+"""The curated tables and raw batches under a root path."""
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civitas.schemas import MUNICIPALITIES, PAYMENT_COLUMNS, PAYMENTS, PERSONS, STAGING, STORED_PAYMENTS
+from civitas.schemas import MUNICIPALITY_COLUMNS, PAYMENT_COLUMNS, PERSON_COLUMNS, STAGING
+from civitas.sources.versions import Snapshot, plain_path, read_snapshot
 
-TABLE_NAMES = ("municipalities", "persons", "payments")
+CURATED = {"municipalities": MUNICIPALITY_COLUMNS, "persons": PERSON_COLUMNS, "payments": PAYMENT_COLUMNS}
 
 
 class Tables(NamedTuple):
@@ -21,54 +21,45 @@ class Tables(NamedTuple):
     payments: DataFrame
 
 
-def table_path(root: str, name: str) -> str:
-    """Where a table lives under ``root``: a folder ``name`` or a single file ``name.parquet``."""
-    root = root.rstrip("/")
-    single = f"{root}/{name}.parquet"
-    if "://" not in root and os.path.exists(single):
-        return single
-    return f"{root}/{name}"
-
-
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table with its declared schema where it has one."""
-    path = table_path(root, name)
-    if name == "municipalities":
-        return spark.read.schema(MUNICIPALITIES).parquet(path)
-    if name == "persons":
-        return spark.read.schema(PERSONS).parquet(path)
-    if name == "payments":
-        if path.endswith(".parquet"):
-            return spark.read.schema(PAYMENTS).parquet(path)
-        return spark.read.schema(STORED_PAYMENTS).parquet(path).select(*PAYMENT_COLUMNS)
-    if name == "payment_rows":
-        return spark.read.schema(STAGING).parquet(path)
-    return spark.read.parquet(path)
-
-
 class TableRoot:
-    """The curated tables under a root, each opened on first use.
+    """One state of the curated tables under a root, each opened on first use.
 
-    Has the same attributes as :class:`Tables`; a job that reads only the payments and the
-    registry never lists or opens the person table.
+    Has the same attributes as :class:`Tables`. All three come from the version that was the newest
+    when the first of them was opened, so a load that ends meanwhile changes nothing here.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
+        self.spark, self.root, self.version = spark, root, version
+
+    @cached_property
+    def snapshot(self) -> Snapshot:
+        return read_snapshot(self.spark, self.root, self.version)
+
+    def table(self, name: str) -> DataFrame:
+        return self.snapshot.read(name).select(*CURATED[name])
 
     @cached_property
     def municipalities(self) -> DataFrame:
-        return read_table(self.spark, self.root, "municipalities")
+        return self.table("municipalities")
 
     @cached_property
     def persons(self) -> DataFrame:
-        return read_table(self.spark, self.root, "persons")
+        return self.table("persons")
 
     @cached_property
     def payments(self) -> DataFrame:
-        return read_table(self.spark, self.root, "payments")
+        return self.table("payments")
 
 
-def scan_tables(spark: SparkSession, root: str) -> TableRoot:
+def scan_tables(spark: SparkSession, root: str, version: int | None = None) -> TableRoot:
     """The curated tables under ``root``; scans are lazy, so filters reach Parquet."""
-    return TableRoot(spark, root)
+    return TableRoot(spark, root, version)
+
+
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One curated table, or a raw batch or list of requests that lies beside them."""
+    if name in CURATED:
+        return TableRoot(spark, root).table(name)
+    path = plain_path(spark, root.rstrip("/"), name) or f"{root}/{name}"
+    reader = spark.read.schema(STAGING) if name == "payment_rows" else spark.read
+    return reader.parquet(path)

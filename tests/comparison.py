@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("municipalities", "persons", "payments", "payment_rows", "code_changes")
+TABLES = ("municipalities", "persons", "payments", "payment_rows", "code_changes", "later_payment_rows", "code_requests")
 
 
 def duckdb_rows(sf_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -35,10 +35,9 @@ def test_primary_and_foreign_keys(spark):
 def test_restricted_delete(spark, tmp_path):
     root = _tables(spark, tmp_path)
     changes = spark.createDataFrame([(10, None, dt.date(2024, 7, 1)), (30, None, dt.date(2024, 7, 1)), (99, None, dt.date(2024, 7, 1))], CHANGES)
-    out = str(tmp_path / "out")
-    outcomes = {r[0]: (r[1], r[2]) for r in maintenance.delete_restricted_municipalities(spark, root, changes, out).collect()}
+    outcomes = {r[0]: (r[1], r[2]) for r in maintenance.delete_restricted_municipalities(spark, root, changes).collect()}
     assert outcomes == {10: (5, "refused"), 30: (0, "deleted"), 99: (0, "absent")}
-    kept = {r[0] for r in read_table(spark, out, "municipalities").collect()}
+    kept = {r[0] for r in read_table(spark, root, "municipalities").collect()}
     assert kept == {10, 11, 20}
 
 
@@ -48,8 +47,7 @@ def test_rekey_cascade(spark, tmp_path):
         [(11, 12, dt.date(2024, 7, 1)), (20, 10, dt.date(2024, 7, 1)), (77, 78, dt.date(2024, 7, 1)), (30, 40, dt.date(2024, 7, 1)), (10, 40, dt.date(2024, 7, 1))],
         CHANGES,
     )
-    out = str(tmp_path / "out")
-    outcomes = {r[0]: (r[1], r[2], r[3]) for r in maintenance.rekey_municipalities(spark, root, changes, out).collect()}
+    outcomes = {r[0]: (r[1], r[2], r[3]) for r in maintenance.rekey_municipalities(spark, root, changes).collect()}
     assert outcomes == {
         11: (12, "applied", 2),
         20: (10, "refused", 0),
@@ -57,7 +55,7 @@ def test_rekey_cascade(spark, tmp_path):
         30: (40, "refused", 0),
         10: (40, "refused", 0),
     }
-    registry, payments = read_table(spark, out, "municipalities"), read_table(spark, out, "payments")
+    registry, payments = read_table(spark, root, "municipalities"), read_table(spark, root, "payments")
     assert sorted(r[0] for r in registry.collect()) == [10, 12, 20, 30]
     assert payments.where("municipality_id = 12").count() == 2
     assert payments.count() == 8

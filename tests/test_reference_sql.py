@@ -6,6 +6,7 @@ from functools import partial
 
 import pytest
 
+from civitas.operators import counters
 from civitas.operators.sql import reference_sql
 from civitas.plans import jobs
 from tests.comparison import differences
@@ -55,8 +56,11 @@ READ_ONLY = {
     "stream_state_month_totals": lambda spark, root: jobs.state_month_totals(spark, root).select(
         "state", "reference_month", "payments", "total_amount"
     ),
-    "counter_lookup": partial(jobs.counter_lookup, municipality_id=CODE),
-    "median_from_counter": jobs.median_from_counter,
+    "counter_lookup": lambda spark, root: counters.counter_lookup(jobs.beneficiary_counts(spark, root), CODE),
+    "median_from_counter": lambda spark, root: counters.median_from_counter(jobs.beneficiary_counts(spark, root)),
+    "spending_inequality_by_state": jobs.spending_inequality_by_state,
+    "cohort_retention_by_state": jobs.cohort_retention_by_state,
+    "person_municipality_moves": jobs.person_municipality_moves,
     "replay_monthly_counter_updates": jobs.replay_monthly_counter_updates,
     "check_primary_keys": jobs.check_primary_keys,
     "check_foreign_keys": jobs.check_foreign_keys,

@@ -220,7 +220,7 @@ def test_append_to_tables_without_a_load_log_starts_above_stored_ids(spark, tmp_
     t.municipalities.write.parquet(f"{plain}/municipalities")
     t.persons.write.parquet(f"{plain}/persons")
     shifted = stored.withColumn("payment_id", F.col("payment_id") + 1_000_000)
-    storage.write_payments(shifted, plain, load_id="initial", replace_all=True)
+    shifted.write.parquet(f"{plain}/payments")
     appended = append_payment_batch(spark, staging_frame(spark, HAND_WORKED[:2]), plain, load_id="2024-07")
     assert appended.agg(F.min("payment_id")).first()[0] > shifted.agg(F.max("payment_id")).first()[0]
 
