@@ -20,6 +20,7 @@ from civitas.llm.repeated_spans import remove_repeated_spans
 from civitas.llm.sharding import number_within_shards, rendezvous_shard
 from civitas.llm.shared import word_count
 from civitas.llm.target_likelihood import judge_documents, likelihood_ratios
+from civitas.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -82,6 +83,16 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity score of every document, learned from two thirds of the labelled ones."""
+    documents = read(spark, root, "documents")
+    labels = read(spark, root, "labels").select("doc_id", F.col("toxic").alias("label"))
+    model = fit_toxicity(documents, labels.where(~held_out(3, 1)))
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its class of near-duplicates, named after the smallest doc_id."""
     return near_duplicates(read(spark, root, "documents"))
