@@ -51,18 +51,22 @@ def count_words(documents: DataFrame) -> DataFrame:
     return parts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def chunk_keys(word: Column, length: Column) -> Column:
-    """One key per way to lose one of four chunks, for a word compared with words of at least ``length``.
+def pieces(words: DataFrame, length: Column) -> DataFrame:
+    """Each word in four ways: ``key`` for all but one of its four chunks, and the ``rest``.
 
-    The cuts depend on ``length`` alone. Text before the lost chunk is taken from the word's start and text behind it
-    from the word's end, so it still matches when an inserted letter has moved it by one.
+    ``length`` is that of the shorter word of a pair, and the cuts depend on it alone. Text before the missing chunk is taken
+    from the word's start and text behind it from the word's end, so it still matches when an inserted letter
+    has moved it by one.
     """
-    half = F.floor(length / 2)
+    word, half = F.col("word"), F.floor(length / 2)
     cuts = [F.lit(0), F.floor(half / 2), half, half + F.floor((length - half) / 2), length]
-    keys = [
-        F.xxhash64(length, F.lit(i), F.left(word, cuts[i]), F.right(word, length - cuts[i + 1])) for i in range(4)
-    ]
-    return F.array(*keys)
+
+    def without(i: int) -> Column:
+        before, behind = cuts[i], length - cuts[i + 1]
+        key = F.xxhash64(length, F.lit(i), F.left(word, before), F.right(word, behind))
+        return F.struct(key.alias("key"), F.substring(word, before + 1, F.length(word) - before - behind).alias("rest"))
+
+    return words.select("word", "n", F.explode(F.array(*map(without, range(4)))).alias("_")).select("word", "n", "_.key", "_.rest")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -70,20 +74,20 @@ def near_words(words: DataFrame) -> DataFrame:
 
     The shorter word of a pair is cut into two disjoint chunks, of which one edit preserves one; the other chunk has
     been hit once and is cut again in the same way, so three quarters of the word stay whole. The longer word
-    offers its pieces at the same places, or one further. Pairs that share such a key are verified.
-    ``words`` is read several times.
+    offers its pieces at the same places, or one further. For pairs that share such a piece, the rest is compared.
     """
     length = F.length("word").cast("int")
-    shorter = words.select("word", "n", F.explode(chunk_keys(F.col("word"), length)).alias("key"))
-    longer = words.select("word", "n", F.explode(chunk_keys(F.col("word"), length - 1)).alias("key"))
-    a = shorter.toDF("word", "n", "key")
-    b = shorter.select("key", F.lit(True).alias("same_length"), F.col("word").alias("near"), F.col("n").alias("near_n")).union(
-        longer.select("key", F.lit(False), "word", "n")
+    shorter, longer = pieces(words, length), pieces(words, length - 1)
+    offered = shorter.withColumn("longer", F.lit(False)).union(longer.withColumn("longer", F.lit(True)))
+    offered = offered.select("key", "longer", *(F.col(name).alias(f"near_{name}") for name in ("word", "n", "rest")))
+    once = F.col("longer") | (F.col("word") < F.col("near_word"))
+    pairs = shorter.join(offered, "key").where(once & (F.levenshtein("rest", "near_rest", 1) == 1))
+    pairs = pairs.select("word", "n", "near_word", "near_n").distinct()
+    both_ways = F.array(
+        F.struct("word", F.col("near_word").alias("near"), "near_n"),
+        F.struct(F.col("near_word").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")),
     )
-    one_edit = F.levenshtein("word", "near", 1) == 1
-    once = ~F.col("same_length") | (F.col("word") < F.col("near"))
-    pairs = a.join(b, "key").where(once & one_edit).select("word", "n", "near", "near_n").distinct()
-    return pairs.select("word", "near", "near_n").union(pairs.select("near", "word", "n"))
+    return pairs.select(F.explode(both_ways).alias("_")).select("_.*")
 
 
 def spelling_variants(documents: DataFrame, shortest: int = 5, fewest: int = 3) -> DataFrame:
