@@ -18,7 +18,7 @@ from civitas.llm.packing import pack_documents
 from civitas.llm.quality_rules import fit_rules, score_quality
 from civitas.llm.repeated_spans import remove_repeated_spans
 from civitas.llm.sharding import number_within_shards, rendezvous_shard
-from civitas.llm.shared import word_count
+from civitas.llm.shared import labelled_sample, word_count
 from civitas.llm.target_likelihood import judge_documents, likelihood_ratios
 from civitas.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -77,7 +77,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality score of every document, learned from two thirds of the labelled ones."""
     documents = read(spark, root, "documents")
     labels = read(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = fit_rules(documents.join(labels.where(~held_out(3, 1)), "doc_id"))
+    model = fit_rules(labelled_sample(documents, labels.where(~held_out(3, 1))))
     return score_quality(documents.select("doc_id", "text"), model).select(
         "doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
@@ -111,8 +111,7 @@ def target_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """Counts, rules and verdict for every document; documents labelled good are the trusted ones."""
     documents = read(spark, root, "documents").select("doc_id", "text")
     good = read(spark, root, "labels").where("quality = 1").select("doc_id")
-    trusted = documents.join(good, "doc_id", "left_semi")
-    return judge_documents(documents, likelihood_ratios(trusted, documents)).drop("ratio")
+    return judge_documents(documents, likelihood_ratios(good, documents)).drop("ratio")
 
 
 def repeated_spans(spark: SparkSession, root: str) -> DataFrame:

@@ -60,6 +60,17 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def labelled_sample(documents: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of at most ``most_rows`` documents, for fitting a model.
+
+    Those with the smallest hashed ids are chosen among the labels, before any text is read, and texts are
+    picked out where they lie. Null ids and labels are left out; of several labels for one id the smallest counts.
+    """
+    known = labels.where("label IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("label").alias("label"))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
 def running_totals(
     rows: DataFrame, group: str, order: list[str], totals: dict[str, Column]
 ) -> DataFrame:

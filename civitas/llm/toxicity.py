@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civitas.llm.shared import stored
+from civitas.llm.shared import labelled_sample, stored
 
 WORD = re.compile(r"[^\W\d_]+")
 SPACE = re.compile(r"\s")
@@ -231,9 +231,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most_rows: int = 20_00
     Three quarters teach the terms, the rest how to weigh finds in context. Rows with a null label or doc_id
     are left out. Without both labels among them, every document scores the smoothed share of label 1.
     """
-    known = labels.where("label IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "label").dropDuplicates(["doc_id"])
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
-    sample = stored(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    sample = stored(labelled_sample(documents, labels, most_rows))
     weighs = F.pmod(F.xxhash64("doc_id", F.lit("context")), F.lit(4)) == 0
     lexicon = fit_lexicon(sample.where(~weighs))
     numbers = with_features(sample.where(weighs).select("label", "text"), lexicon, "label int").toPandas()
