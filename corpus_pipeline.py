@@ -17,13 +17,13 @@ from civitas.llm.mixing import draw_documents, mix_documents
 from civitas.llm.near_duplicates import drop_near_duplicates
 from civitas.llm.packing import pack_documents
 from civitas.llm.quality_rules import fit_rules
-from civitas.llm.shared import checkpoint_folder, word_count
+from civitas.llm.shared import checkpoint_folder, labelled_sample, word_count
 
 
 def keep_good_documents(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Drop the documents that the quality classifier, learned from ``labels``, rejects."""
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    model = fit_rules(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_rules(labelled_sample(documents, labels))
     return documents.where(model.score(F.col("text")) >= 0.5)
 
 
