@@ -98,16 +98,17 @@ def monthly_change_vs_state(
     """
     registry = municipalities.where(F.col("state") == state).select("municipality_id", "municipality_name")
     paid = payments.where(in_year("reference_month", year)).join(registry, "municipality_id")
-    city_series = (
-        paid.where(F.col("municipality_name") == city)
-        .groupBy("reference_month")
-        .agg(F.count_distinct("person_id").alias("city_beneficiaries"))
+    # Each person's codes of a month, gathered once, serve both series; a person in several codes of the city's
+    # name counts once for the city, at the first of their codes.
+    per_person = paid.groupBy("reference_month", "person_id").agg(
+        F.collect_set("municipality_id").alias("codes"), F.max(F.col("municipality_name") == city).alias("in_city")
     )
-    per_code = paid.groupBy("reference_month", "municipality_id").agg(F.count_distinct("person_id").alias("n"))
-    state_series = per_code.groupBy("reference_month").agg(
-        F.sum("n").alias("persons_sum"), F.count(F.lit(1)).alias("codes")
-    )
-    joined = city_series.join(state_series, "reference_month")
+    per_code = per_person.select("reference_month", "in_city", F.posexplode("codes").alias("place", "code")).groupBy(
+        "reference_month", "code"
+    ).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("in_city") & (F.col("place") == 0)).alias("of_city"))
+    joined = per_code.groupBy("reference_month").agg(
+        F.sum("n").alias("persons_sum"), F.count(F.lit(1)).alias("codes"), F.sum("of_city").alias("city_beneficiaries")
+    ).where("city_beneficiaries > 0")
     w = Window.orderBy("reference_month")
 
     def prev(c: str) -> F.Column:

@@ -42,7 +42,7 @@ def typed_staging(staging: DataFrame) -> DataFrame:
     """The raw columns plus each value parsed to its type (null where it does not parse)."""
     if set(PARSED_COLUMNS) <= set(staging.columns):
         return staging
-    return staging.select(*STAGING_COLUMNS, *[parser(raw).alias(name) for name, raw, parser in PARSED])
+    return staging.select("*", *[parser(raw).alias(name) for name, raw, parser in PARSED])
 
 
 def _violation(condition: Column, column: str, rule: str) -> Column:

@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitas.functions.groups import linked_groups
 from civitas.operators import integrity, load
 from civitas.operators.validation import good_rows
 from civitas.plans.loading import add_persons
@@ -78,6 +79,44 @@ def rekey_municipalities(spark: SparkSession, root: str, code_changes: DataFrame
     return outcomes.select("municipality_id", "new_municipality_id", "outcome", F.col("payments").alias("moved_payments"))
 
 
+def merge_person_ids(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
+    """Merge persons registered under several ids into the smallest of them.
+
+    ``requests`` has ``person_id`` and ``same_person_id``; ids linked through others are one person too. Payments
+    follow, each in the load that wrote it, and so does the counter; only loads with such payments are
+    rewritten. Requests that name an id not stored (any more) are left out, so applying them again changes nothing.
+    Returns one row per id given up: the surviving id and the number of payments moved.
+    """
+    with change_tables(spark, root) as change:
+        persons, payments = change.now.read("persons"), change.now.read("payments")
+        links = requests.select(F.col("person_id").alias("a"), F.col("same_person_id").alias("b"))
+        for end in ("a", "b"):
+            links = links.join(persons.select(F.col("person_id").alias(end)), end, "left_semi")
+        groups = linked_groups(links).where("node != first").select(F.col("node").alias("person_id"), F.col("first").alias("surviving_person_id"))
+        moved = payments.join(groups, "person_id", "left_semi").groupBy("person_id").agg(F.count(F.lit(1)).alias("moved_payments"))
+        name = f"merge-{uuid.uuid4().hex[:12]}"
+        change.add("merged_persons", groups.join(moved, "person_id", "left").fillna(0, ["moved_payments"]), name)
+        merged = change.now.read("merged_persons", [name]).drop("load_id")
+        survivor = merged.select("person_id", "surviving_person_id")
+
+        def follow(rows: DataFrame) -> DataFrame:
+            joined = rows.join(survivor, "person_id", "left")
+            return joined.withColumn("person_id", F.coalesce("surviving_person_id", "person_id")).select(*rows.columns)
+
+        def loads_with(rows: DataFrame) -> list[str]:
+            return sorted(r[0] for r in rows.join(survivor, "person_id", "left_semi").select("load_id").distinct().collect())
+
+        if loads := loads_with(persons):
+            _rewrite(change, "persons", change.now.read("persons", loads).join(survivor, "person_id", "left_anti"), loads)
+        if loads := loads_with(payments):
+            _rewrite(change, "payments", follow(change.now.read("payments", loads)), loads)
+            if change.now.of("counters"):
+                pairs = follow(change.now.read("pairs")).groupBy(*PAIR).agg(F.min("load_id").alias("load_id"))
+                _rewrite(change, "pairs", pairs, sorted({p.load_id for p in change.now.of("pairs")}))
+                change.put("counters", pairs_per_code(change.now.read("pairs"), "beneficiary_count"), INITIAL_LOAD)
+    return merged
+
+
 def merge_new_municipalities(spark: SparkSession, root: str, staging: DataFrame, load_id: str) -> DataFrame:
     """Add the codes that only the batch has to the stored registry, and return it."""
     with change_tables(spark, root) as change:

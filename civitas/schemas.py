@@ -87,3 +87,12 @@ REQUEST_OUTCOMES = T.StructType(
         T.StructField("payments", T.LongType(), False),
     ]
 )
+
+# Social ids given up because another id names the same person.
+MERGED_PERSONS = T.StructType(
+    [
+        T.StructField("person_id", T.LongType(), False),
+        T.StructField("surviving_person_id", T.LongType(), False),
+        T.StructField("moved_payments", T.LongType(), False),
+    ]
+)

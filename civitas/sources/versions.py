@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civitas.schemas import COUNTERS, MUNICIPALITIES, PAIRS, PAYMENTS, PERSONS, QUARANTINE, REQUEST_OUTCOMES
+from civitas.schemas import COUNTERS, MERGED_PERSONS, MUNICIPALITIES, PAIRS, PAYMENTS, PERSONS, QUARANTINE, REQUEST_OUTCOMES
 
 # Tables kept per root, and the column each is partitioned by.
 LAYOUT: dict[str, tuple[T.StructType, str | None]] = {
@@ -29,6 +29,7 @@ LAYOUT: dict[str, tuple[T.StructType, str | None]] = {
     "pairs": (PAIRS, "bucket"),
     "counters": (COUNTERS, None),
     "request_outcomes": (REQUEST_OUTCOMES, None),
+    "merged_persons": (MERGED_PERSONS, None),
 }
 # Tables keyed by person are dealt to this many folders by a hash of the id, so a small load only reads those it touches.
 BUCKETS = 32

@@ -8,10 +8,12 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from civitas.operators import deliveries
 from civitas.operators.counters import beneficiary_counts
 from civitas.plans import jobs, loading, maintenance, report_run, storage
-from civitas.schemas import PAYMENTS, PERSONS
+from civitas.schemas import PAYMENTS, PERSONS, STAGING
 from civitas.session import checkpoint_root
 from civitas.sources.tables import read_table, scan_tables
 from tests.staging_rows import HAND_WORKED, staging_frame
@@ -226,3 +228,40 @@ def test_moves_and_cohorts_by_hand(spark):
         ("AA", day(1), day(1), 2, 2, 100.0), ("AA", day(1), day(2), 2, 2, 100.0), ("AA", day(1), day(4), 2, 1, 50.0),
         ("BB", day(2), day(2), 1, 1, 100.0),
     ]
+
+
+def test_merged_persons_keep_one_id_and_all_payments(spark, root):
+    loading.append_payment_batch(spark, staging_frame(spark, [row(7, 10), row(8, 10), row(8, 11), row(9, 11)]), root, "2024-07")
+    # 9 and 8 are one person, 8 and 1 as well; nobody is stored under 55.
+    requests = spark.createDataFrame([(9, 8), (8, 1), (1, 8), (55, 7)], "person_id bigint, same_person_id bigint")
+    before = read_table(spark, root, "payments").count()
+    merged = maintenance.merge_person_ids(spark, root, requests)
+    assert rows_of(merged, "person_id", "surviving_person_id", "moved_payments") == [(8, 1, 2), (9, 1, 1)]
+    t = scan_tables(spark, root)
+    assert rows_of(t.persons, "person_id") == [(1,), (2,), (3,), (7,)]
+    assert t.payments.count() == before and t.payments.where("person_id IN (8, 9)").count() == 0
+    assert stored(spark, root) == recounted(spark, root)
+    assert maintenance.merge_person_ids(spark, root, requests).count() == 0
+
+
+def test_versions_and_missing_ids_of_persons(spark):
+    def named(load, person, name, tax):
+        return ("2024-07-01", "2024-07-01", "AA", "10", "ALFA", tax, person, name, "1,00", load)
+
+    # Made-up deliveries.
+    rows = [
+        named("a", "1", "ANA", "T1"), named("a", "2", "BIA", None), named("b", "1", "Aná", "T1"), named("c", "1", "ANA", "T1"),
+        named("c", "2", "BIA", None), named("b", "", " ana ", "T1"), named("b", None, "BIA", None), named("c", None, "CAIO", "T9"),
+        named("a", "4", "EVA", "T4"), named("a", "5", "EVA", "T4"), named("b", None, "eva", "T4"),
+    ]
+    given = spark.createDataFrame(rows, StructType([*STAGING.fields, StructField("load_id", StringType())]))
+    persons = spark.createDataFrame([(1, "ANA", "T1"), (3, "CID", None)], PERSONS)
+    history = deliveries.person_version_history(persons, given).where("person_id < 4")
+    assert rows_of(history, "*") == [
+        (1, 1, "ANA", "T1", None, "b"), (1, 2, "Aná", "T1", "b", "c"), (1, 3, "ANA", "T1", "c", None),
+        (2, 1, "BIA", None, "a", None), (3, 1, "CID", None, None, None),
+    ]
+    found = deliveries.recover_missing_person_ids(persons, given)
+    assert rows_of(found, "load_id", "person_name", "candidates", "matched_person_id") == [
+        ("b", " ana ", 1, 1), ("b", "BIA", 0, None), ("b", "eva", 2, None), ("c", "CAIO", 0, None),
+    ]
