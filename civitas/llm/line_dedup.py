@@ -20,9 +20,19 @@ from civitas.llm.shared import WORD, stored
 
 # Word counts are kept in this many hashed cells, so their table has one size for any corpus.
 CELLS = 1 << 18
+# Characters of text whose words a task holds at once.
+PART = 1 << 21
 LINE = "doc_id bigint, line int, words binary"
 
 
+def in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in frames of about ``PART`` characters of text, or of one longer text."""
+    for batch in batches:
+        part = batch["text"].str.len().fillna(0).cumsum() // PART
+        for _, rows in batch.groupby(part, sort=False):
+            yield rows.reset_index(drop=True)
+
+
 def words_of_lines(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each word of each line: its hash, its length in bytes, its row and its line number."""
     words, rows, lines, counts = [], [], [], []
@@ -43,7 +53,7 @@ def word_rarity(documents: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(CELLS, dtype=np.int64)
-        for batch in batches:
+        for batch in in_parts(batches):
             hashes, *_ = words_of_lines(batch["text"])
             total += np.bincount((hashes % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
         cells = np.flatnonzero(total)
@@ -65,7 +75,7 @@ def line_sets(documents: DataFrame, rarity: np.ndarray, threshold: float) -> Dat
     """
 
     def order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             hashes, lengths, rows, lines = words_of_lines(batch["text"])
             if not len(hashes):
                 continue
