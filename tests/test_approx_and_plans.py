@@ -87,9 +87,11 @@ def test_only_the_spelling_audit_runs_python(spark, data_dir):
     from civitas.plans import jobs
 
     params = dict(person_id=1, municipality_id=1, city="X", state="AA", capital="X")
+    # The first runs a job to find its winners; the others need a root with loads (see test_versions).
+    elsewhere = {"top_beneficiaries_by_total", "counter_lookup", "median_from_counter"}
     with_python = []
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
-        if fn.__module__ != jobs.__name__ or name.startswith("_") or name == "top_beneficiaries_by_total":
+        if fn.__module__ != jobs.__name__ or name.startswith("_") or name in elsewhere:
             continue
         kwargs = {k: v for k, v in params.items() if k in inspect.signature(fn).parameters}
         if "EvalPython" in _plan(fn(spark, f"{data_dir}/sf0.001", **kwargs)):
