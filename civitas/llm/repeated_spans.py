@@ -1,14 +1,15 @@
 """Suffix-array dedup: every byte of a long passage that already occurred earlier in the corpus.
 
 Equal windows of bytes contain the same smallest hashed gram, so texts are cut into runs that share
-one, and runs with the same gram meet in one task. Equal runs are settled by digest. What remains is
-settled among suffixes: the Burrows-Wheeler transforms of two shards are merged by refining their
-interleaving, which groups equal windows without sorting all suffixes together.
+one, and runs with the same gram meet. Equal runs are settled by digest. What remains is settled among
+suffixes: the Burrows-Wheeler transforms of two shards are merged by refining their interleaving, which
+groups equal windows without sorting all suffixes together. Where very many differing runs share a gram,
+as around a common footer, their windows are told apart by digest too, so that no task holds them all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,18 +17,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitas.llm.near_duplicates import GOLDEN, scramble
-from civitas.llm.shared import checkpointed
+from civitas.llm.shared import stored
 
 # Bytes hashed together to find the runs, bytes of text handled at once, and bytes merged at once.
 GRAM, CHUNK, MERGE = 40, 2_000_000, 2_000_000
 # Never part of UTF-8, so no window that crosses it equals one within a text.
 BORDER = 0xFF
-RUN = "key bigint, digest bigint, doc_id bigint, start int, windows int"
-SPAN = "doc_id bigint, start int, windows int"
+DOCUMENT = ["doc_id", "version"]
+RUN = "key bigint, digest bigint, doc_id bigint, version int, start int, windows int"
+SPAN = "doc_id bigint, version int, start int, windows int"
+# Stands for a null doc_id, and is as early as one.
+NO_ID = -(2**63)
 
 
-def utf8(text: str | None) -> bytes:
-    return (text or "").encode("utf-8", "replace")
+def utf8(text: str) -> bytes:
+    return text.encode("utf-8", "replace")
 
 
 def powers(base: int, count: int) -> np.ndarray:
@@ -46,28 +50,35 @@ def least_places(values: np.ndarray, width: int) -> np.ndarray:
     return (np.minimum(behind[:count], ahead[width - 1 : width - 1 + count]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def runs_of_text(ids: list[int], texts: list[bytes], window: int) -> pd.DataFrame:
+def hashes(data: np.ndarray) -> Callable[..., np.ndarray]:
+    """A function of the starts and ends of some stretches of ``data`` that returns their hashes."""
+    base = int(GOLDEN)
+    scale, back = powers(base, len(data)), powers(pow(base, -1, 2**64), len(data))
+    total = np.r_[np.uint64(0), np.cumsum(scramble(data.astype(np.uint64) + GOLDEN) * scale[:-1], dtype=np.uint64)]
+    return lambda start, end: scramble((total[end] - total[start]) * back[start])
+
+
+def runs_of_text(documents: list[tuple[int, int]], texts: list[bytes], window: int) -> pd.DataFrame:
     """Cut all windows of some texts into runs that share their smallest gram."""
     data = np.frombuffer(bytes([BORDER]).join(texts), dtype=np.uint8)
     starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
     if len(data) < window:
         return pd.DataFrame({c.split()[0]: [] for c in RUN.split(", ")})
-    base = int(GOLDEN)
-    scale, back = powers(base, len(data)), powers(pow(base, -1, 2**64), len(data))
-    total = np.r_[np.uint64(0), np.cumsum(scramble(data.astype(np.uint64) + GOLDEN) * scale[:-1], dtype=np.uint64)]
-    hashed = lambda a, b: scramble((total[b] - total[a]) * back[a])
-    grams = scramble((total[GRAM:] - total[:-GRAM]) * back[: len(data) - GRAM + 1])
+    hashed = hashes(data)
+    grams = hashed(slice(0, len(data) - GRAM + 1), slice(GRAM, None))
     place = least_places(grams, window - GRAM + 1)
     at = np.arange(len(place))
     owner = np.searchsorted(starts, at, side="right") - 1
     inside = at + window < starts[owner + 1]
     first = np.flatnonzero(inside & np.r_[True, (place[1:] != place[:-1]) | ~inside[:-1] | (owner[1:] != owner[:-1])])
     change = np.flatnonzero(np.r_[(place[1:] != place[:-1]) | ~inside[1:] | (owner[1:] != owner[:-1]), True] & inside)
+    doc_id, version = np.array(documents, dtype=np.int64)[owner[first]].T
     return pd.DataFrame(
         {
             "key": grams[place[first]].view(np.int64),
             "digest": hashed(first, change + window).view(np.int64),
-            "doc_id": np.array(ids, dtype=np.int64)[owner[first]],
+            "doc_id": doc_id,
+            "version": version,
             "start": first - starts[owner[first]],
             "windows": change - first + 1,
         }
@@ -108,8 +119,30 @@ def merge_transforms(shards: list[np.ndarray], window: int) -> tuple[np.ndarray,
     return places, group
 
 
+def with_counterpart(runs: pd.DataFrame, window: int) -> pd.DataFrame:
+    """Cut runs of bytes down to the windows whose hash occurs at least twice; the others are unique."""
+    texts = runs["bytes"].tolist()
+    data = np.frombuffer(bytes([BORDER]).join(texts), dtype=np.uint8)
+    lengths = np.array([len(text) + 1 for text in texts])
+    starts = np.cumsum(lengths) - lengths
+    owner = np.repeat(np.arange(len(texts)), lengths)[: len(data) - window + 1]
+    whole = np.flatnonzero(np.arange(len(owner)) - starts[owner] + window < lengths[owner])
+    _, group, count = np.unique(hashes(data)(whole, whole + window), return_inverse=True, return_counts=True)
+    places = whole[count[group] > 1]
+    first = places[np.diff(places, prepend=-2) != 1]
+    last = places[np.diff(places, append=len(data) + 1) != 1]
+    pieces = runs.iloc[owner[first]]
+    return pieces.assign(
+        start=pieces["start"].to_numpy() + first - starts[owner[first]],
+        bytes=[data[a : b + window].tobytes() for a, b in zip(first, last, strict=True)],
+    )
+
+
 def later_windows(runs: pd.DataFrame, window: int) -> pd.DataFrame:
     """Spans of windows that occur earlier in one of the given runs of bytes."""
+    runs = with_counterpart(runs.drop_duplicates([*DOCUMENT, "start"]), window)
+    if not len(runs):
+        return pd.DataFrame({c.split()[0]: [] for c in SPAN.split(", ")})
     texts, border = runs["bytes"].tolist(), bytes([BORDER])
     half = max(1, len(texts) // 2)
     shards = [np.frombuffer(border.join(part) + border, dtype=np.uint8) for part in (texts[:half], texts[half:])]
@@ -122,46 +155,70 @@ def later_windows(runs: pd.DataFrame, window: int) -> pd.DataFrame:
     offset = places - starts[owner]
     whole = offset + window < lengths[owner]
     owner, offset, group = owner[whole], offset[whole], group[whole]
-    doc_id, start = runs["doc_id"].to_numpy()[owner], runs["start"].to_numpy()[owner] + offset
-    order = np.lexsort((start, doc_id, group))
-    later = order[1:][group[order][1:] == group[order][:-1]]
-    doc_id, start = doc_id[later], start[later]
-    order = np.lexsort((start, doc_id))
-    doc_id, start = doc_id[order], start[order]
-    first = np.flatnonzero(np.r_[True, (np.diff(doc_id) != 0) | (np.diff(start) != 1)][: len(start)])
-    return pd.DataFrame({"doc_id": doc_id[first], "start": start[first], "windows": np.diff(np.r_[first, len(start)])})
-
-
-def repeated_spans(documents: DataFrame, window: int = 100) -> DataFrame:
-    """doc_id, start and windows of spans whose every window of bytes also starts earlier.
-
-    Earlier means in a document with a smaller doc_id, or further up in the same one. A span covers
-    the bytes from ``start`` to ``start + windows + window - 1``; spans may overlap. Texts are whole
-    and judged as they are; null texts are empty, and no window crosses from one document into
-    another. Expects unique doc_ids.
+    found = runs[[*DOCUMENT, "start"]].iloc[owner].assign(group=group)
+    found["start"] += offset
+    found = found.sort_values(["group", *DOCUMENT, "start"])
+    found = found[found["group"].duplicated()].sort_values([*DOCUMENT, "start"])
+    new = found[DOCUMENT].ne(found[DOCUMENT].shift()).any(axis=1) | found["start"].diff().ne(1)
+    first = np.flatnonzero(new)
+    return found.iloc[first].drop(columns="group").assign(windows=np.diff(np.r_[first, len(found)]))
+
+
+def in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
+    """Rows and their texts as bytes, some CHUNK bytes at a time."""
+    for batch in batches:
+        first, texts, held = 0, [], 0
+        for row, text in enumerate(map(utf8, batch["text"]), 1):
+            texts.append(text)
+            held += len(text)
+            if held > CHUNK or row == len(batch):
+                yield batch.iloc[first:row], texts
+                first, texts, held = row, [], 0
+
+
+def packed(rows: DataFrame, sign: int, source: int) -> DataFrame:
+    """Spans as single numbers, so that a document's spans travel as one array.
+
+    Spans of sign -1 take back windows that spans of sign 1 declare repeated. ``source`` tells equal spans
+    apart that come from different steps.
     """
-    if not GRAM <= window <= 128:
-        raise ValueError(f"the window must have {GRAM} to 128 bytes")
+    kind = 2 * source + (sign < 0)
+    span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("windows") * 8 + kind
+    return rows.select(*DOCUMENT, span.alias("span"))
+
+
+def repeated_windows(spans: np.ndarray, length: int) -> np.ndarray:
+    """Where, in a text of ``length`` bytes, the windows start that packed spans leave declared repeated."""
+    start, windows = spans >> 32, (spans & 0xFFFFFFFF) >> 3
+    sign = 1 - 2 * (spans & 1)
+    edges = np.zeros(length + 1, dtype=np.int64)
+    np.add.at(edges, start, sign)
+    np.add.at(edges, start + windows, -sign)
+    return np.flatnonzero(np.cumsum(edges) > 0)
+
+
+def repeated_spans(texts: DataFrame, window: int, crowd: int) -> DataFrame:
+    """The packed spans of every document that has any: doc_id, version and ``spans``."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ids, texts, held = [], [], 0
-            for doc_id, text in zip(batch["doc_id"], map(utf8, batch["text"]), strict=True):
-                ids.append(doc_id)
-                texts.append(text)
-                held += len(text)
-                if held > CHUNK:
-                    yield runs_of_text(ids, texts, window)
-                    ids, texts, held = [], [], 0
-            if ids:
-                yield runs_of_text(ids, texts, window)
+        for rows, data in in_parts(batches):
+            yield runs_of_text(list(zip(rows["doc_id"], rows["version"], strict=True)), data, window)
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, text, runs in zip(batch["doc_id"], map(utf8, batch["text"]), batch["runs"], strict=True):
-                rows += [(r["key"], doc_id, r["start"], text[r["start"] : r["start"] + r["windows"] + window - 1]) for r in runs]
-            yield pd.DataFrame(rows, columns=["key", "doc_id", "start", "bytes"])
+        for rows, data in in_parts(batches):
+            pieces = [
+                (r["key"], doc_id, version, r["start"], text[r["start"] : r["start"] + r["windows"] + window - 1])
+                for doc_id, version, runs, text in zip(rows["doc_id"], rows["version"], rows["runs"], data, strict=True)
+                for r in runs
+            ]
+            yield pd.DataFrame(pieces, columns=["key", *DOCUMENT, "start", "bytes"])
+
+    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pieces in extract(batches):
+            for _, doc_id, version, start, data in pieces.itertuples(index=False):
+                at = np.arange(len(data) - window + 1)
+                found = hashes(np.frombuffer(data, dtype=np.uint8))(at, at + window)
+                yield pd.DataFrame({"digest": found.view(np.int64), "doc_id": doc_id, "version": version, "start": start + at})
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -175,40 +232,61 @@ def repeated_spans(documents: DataFrame, window: int = 100) -> DataFrame:
         if held is not None and len(held):
             yield later_windows(held, window)
 
-    narrow = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    runs = narrow.mapInPandas(cut, RUN).repartition("key")
-    shared = runs.groupBy("key").agg(F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("differ"))
-    shared = checkpointed(runs.join(shared.where("n > 1").drop("n"), "key"))
-    place = F.struct("doc_id", "start")
-    firsts = shared.groupBy("key", "digest", "differ").agg(F.min(F.struct("doc_id", "start", "windows")).alias("first"))
-    copies = shared.join(firsts.drop("differ"), ["key", "digest"])
-    copies = copies.where(place > F.struct("first.doc_id", "first.start")).select("doc_id", "start", "windows")
-
-    asked = firsts.where("differ").select("key", "first.*")
-    asked = asked.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "windows")).alias("runs"))
-    pieces = narrow.join(asked, "doc_id").mapInPandas(extract, "key bigint, doc_id bigint, start int, bytes binary")
-    merged = pieces.repartition("key").sortWithinPartitions("key", "doc_id", "start").mapInPandas(merge, SPAN)
-    return copies.union(merged)
-
-
-def remove_repeated_spans(documents: DataFrame, window: int = 100) -> DataFrame:
-    """What is left of every document: doc_id, n_bytes, n_removed, n_spans and kept (binary)."""
-    spans = repeated_spans(documents, window).groupBy("doc_id")
-    spans = spans.agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    def with_runs(firsts: DataFrame) -> DataFrame:
+        runs = firsts.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("key", "start", "windows")).alias("runs"))
+        return texts.join(runs, DOCUMENT)
+
+    runs = texts.mapInPandas(cut, RUN).repartition("key")
+    keys = runs.groupBy("key").agg(F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("differ"))
+    keys = keys.where("n > 1").select("key", "differ", (F.col("differ") & (F.col("n") > crowd)).alias("crowded"))
+    shared = stored(runs.join(keys, "key"))
+    firsts = shared.groupBy("key", "digest", "differ", "crowded").agg(F.min(F.struct(*DOCUMENT, "start", "windows")).alias("first"))
+    firsts = firsts.select("key", "differ", "crowded", "first.*")
+
+    pieces = with_runs(firsts.where("differ AND NOT crowded"))
+    pieces = pieces.mapInPandas(extract, "key bigint, doc_id bigint, version int, start int, bytes binary")
+    merged = pieces.repartition("key").sortWithinPartitions("key", *DOCUMENT, "start").mapInPandas(merge, SPAN)
+    crowded = firsts.where("crowded")
+    single = with_runs(crowded).mapInPandas(digests, "digest bigint, doc_id bigint, version int, start int")
+    single = single.groupBy("digest").agg(F.min(F.struct(*DOCUMENT, "start")).alias("first")).select("first.*", F.lit(1).alias("windows"))
+
+    spans = packed(shared, 1, 0).union(packed(firsts, -1, 0)).union(packed(merged, 1, 1))
+    spans = spans.union(packed(crowded, 1, 2)).union(packed(single, -1, 2))
+    return spans.groupBy(*DOCUMENT).agg(F.collect_set("span").alias("spans"))
+
+
+def remove_repeated_spans(documents: DataFrame, window: int = 100, crowd: int = 4096) -> DataFrame:
+    """What is left of every document: doc_id, n_bytes, n_removed, n_spans and kept (binary).
+
+    Every byte goes that is part of a string of ``window`` bytes which also starts earlier: in a document
+    with a smaller doc_id (null is smallest), or further up in the same one. Texts are whole and judged as
+    they are; null texts are empty, and no string crosses from one document into another. Rows that share
+    only a doc_id are documents of their own, in a fixed order; rows that also share the text are one
+    document and have the same result. Grams shared by more than ``crowd`` runs are settled window by window.
+    """
+    if not GRAM <= window <= 128:
+        raise ValueError(f"the window must have {GRAM} to 128 bytes")
+    text = F.coalesce("text", F.lit(""))
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    # No column can be null, so both joins below read the texts from one and the same shuffle.
+    texts = documents.select(doc_id.alias("doc_id"), F.hash(text).alias("version"), text.alias("text"))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for part, data in in_parts(batches):
             rows = []
-            for doc_id, text, spans in zip(batch["doc_id"], map(utf8, batch["text"]), batch["spans"], strict=True):
-                edges = np.zeros(len(text) + 1, dtype=np.int64)
-                for span in spans if spans is not None else ():
-                    edges[span["start"]] += 1
-                    edges[span["start"] + span["windows"] + window - 1] -= 1
-                gone = np.cumsum(edges)[:-1] > 0
+            for doc_id, text, spans in zip(part["doc_id"], data, part["spans"], strict=True):
+                gone = np.zeros(len(text), dtype=bool)
+                if spans is not None:
+                    places = repeated_windows(np.asarray(spans, dtype=np.int64), len(text))
+                    edges = np.zeros(len(text) + 1, dtype=np.int64)
+                    edges[places] += 1
+                    edges[places + window] -= 1
+                    gone = np.cumsum(edges)[:-1] > 0
                 kept = np.frombuffer(text, dtype=np.uint8)[~gone].tobytes()
-                rows.append((doc_id, len(text), len(text) - len(kept), int((gone & ~np.r_[False, gone[:-1]]).sum()) if text else 0, kept))
+                n_spans = np.count_nonzero(np.diff(gone, prepend=False) & gone)
+                rows.append((doc_id, len(text), len(text) - len(kept), n_spans, kept))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    narrow = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
-    return narrow.join(spans, "doc_id", "left").mapInPandas(remove, schema)
+    left = texts.join(repeated_spans(texts, window, crowd), DOCUMENT, "left").mapInPandas(remove, schema)
+    return left.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import random
 
 import pytest
@@ -79,20 +78,46 @@ def test_near_duplicates_that_repeat_a_passage(spark):
     assert {r["doc_id"]: r["class_id"] for r in near_duplicates(documents).collect()} == {i: i - i % 2 for i in range(24)}
 
 
-def test_removed_spans_match_brute_force(documents, texts):
-    seen, expected = set(), {}
-    for doc_id, text in enumerate(texts):
+def what_remains(texts: list[str | None], window: int = 100) -> list[tuple]:
+    """Brute force: bytes, removed bytes, removed runs and what is left of each text, in order."""
+    seen, left = set(), []
+    for text in texts:
         data = (text or "").encode()
         gone = bytearray(len(data))
-        for start in range(len(data) - 99):
-            window = data[start : start + 100]
-            if window in seen:
-                gone[start : start + 100] = b"\1" * 100
-            seen.add(window)
+        for start in range(len(data) - window + 1):
+            if data[start : start + window] in seen:
+                gone[start : start + window] = b"\1" * window
+            seen.add(data[start : start + window])
         kept = bytes(byte for byte, flag in zip(data, gone, strict=True) if not flag)
-        expected[doc_id] = (len(data), sum(gone), len([x for x in bytes(gone).split(b"\0") if x]), hashlib.md5(kept).hexdigest())
-    got = remove_repeated_spans(documents).collect()
-    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.md5(r["kept"]).hexdigest()) for r in got} == expected
+        left.append((len(data), sum(gone), len([x for x in bytes(gone).split(b"\0") if x]), kept))
+    return left
+
+
+@pytest.mark.parametrize("crowd", [4096, 20])
+def test_removed_spans_match_brute_force(documents, texts, crowd):
+    got = {row["doc_id"]: tuple(row)[1:] for row in remove_repeated_spans(documents, crowd=crowd).collect()}
+    assert got == dict(enumerate(what_remains(texts)))
+
+
+@pytest.mark.parametrize("crowd", [4096, 20])
+def test_a_footer_in_a_third_of_all_documents(spark, crowd):
+    # Made-up texts; a footer of 60 bytes alone is too short to go, one of 130 bytes is removed.
+    draw = random.Random(9)
+    some = lambda: " ".join(f"{draw.randrange(10**8)}" for _ in range(12))
+    short, long = "the same sixty bytes stand at the end of very many documents", "all rights are reserved by those who wrote this. " * 3
+    texts = [some() + (short, long, "")[i % 3] + some() for i in range(300)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {row["doc_id"]: tuple(row)[1:] for row in remove_repeated_spans(documents, crowd=crowd).collect()}
+    assert got == dict(enumerate(what_remains(texts)))
+
+
+def test_spans_of_rows_without_an_id_or_with_a_repeated_one(spark):
+    # Made-up texts: the null id comes first, equal rows are one document.
+    passage, other = "".join(f"{i} passage " for i in range(20)), "".join(f"{i} other " for i in range(30))
+    rows = [(3, passage), (None, passage + "x"), (1, other), (1, other), (2, None), (5, "y" + other), (5, "short")]
+    got = remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = sorted((row["doc_id"] or 0, row["kept"].decode()) for row in got)
+    assert left == [(0, passage + "x"), (1, other), (1, other), (2, ""), (3, ""), (5, "short"), (5, "y")]
 
 
 def test_empty_tables_give_empty_results(spark):
