@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitas.llm.near_duplicates import GOLDEN, scramble
@@ -176,20 +176,18 @@ def in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, li
                 first, texts, held = row, [], 0
 
 
-def packed(rows: DataFrame, sign: int, source: int) -> DataFrame:
+def packed(rows: DataFrame, sign: int) -> DataFrame:
     """Spans as single numbers, so that a document's spans travel as one array.
 
-    Spans of sign -1 take back windows that spans of sign 1 declare repeated. ``source`` tells equal spans
-    apart that come from different steps.
+    Spans of sign -1 take back windows that spans of sign 1 declare repeated.
     """
-    kind = 2 * source + (sign < 0)
-    span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("windows") * 8 + kind
+    span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("windows") * 2 + int(sign < 0)
     return rows.select(*DOCUMENT, span.alias("span"))
 
 
 def repeated_windows(spans: np.ndarray, length: int) -> np.ndarray:
     """Where, in a text of ``length`` bytes, the windows start that packed spans leave declared repeated."""
-    start, windows = spans >> 32, (spans & 0xFFFFFFFF) >> 3
+    start, windows = spans >> 32, (spans & 0xFFFFFFFF) >> 1
     sign = 1 - 2 * (spans & 1)
     edges = np.zeros(length + 1, dtype=np.int64)
     np.add.at(edges, start, sign)
@@ -232,26 +230,26 @@ def repeated_spans(texts: DataFrame, window: int, crowd: int) -> DataFrame:
         if held is not None and len(held):
             yield later_windows(held, window)
 
-    def with_runs(firsts: DataFrame) -> DataFrame:
-        runs = firsts.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("key", "start", "windows")).alias("runs"))
+    def with_runs(runs: DataFrame) -> DataFrame:
+        runs = runs.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("key", "start", "windows")).alias("runs"))
         return texts.join(runs, DOCUMENT)
 
-    runs = texts.mapInPandas(cut, RUN).repartition("key")
-    keys = runs.groupBy("key").agg(F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("differ"))
-    keys = keys.where("n > 1").select("key", "differ", (F.col("differ") & (F.col("n") > crowd)).alias("crowded"))
-    shared = stored(runs.join(keys, "key"))
-    firsts = shared.groupBy("key", "digest", "differ", "crowded").agg(F.min(F.struct(*DOCUMENT, "start", "windows")).alias("first"))
-    firsts = firsts.select("key", "differ", "crowded", "first.*")
+    # One sort by gram, digest and place serves both windows. Equal places tie: those are repeated rows.
+    equal, gram = Window.partitionBy("key", "digest").orderBy(*DOCUMENT, "start"), Window.partitionBy("key")
+    runs = texts.mapInPandas(cut, RUN).repartition("key").withColumn("copy", F.rank().over(equal) > 1)
+    runs = runs.withColumns(
+        {"differ": F.min("digest").over(gram) != F.max("digest").over(gram), "n": F.count_if(~F.col("copy")).over(gram)}
+    )
+    runs = stored(runs.where("copy OR differ").select("key", *DOCUMENT, "start", "windows", "copy", (F.col("n") > crowd).alias("crowded")))
 
-    pieces = with_runs(firsts.where("differ AND NOT crowded"))
+    pieces = with_runs(runs.where("NOT copy AND NOT crowded"))
     pieces = pieces.mapInPandas(extract, "key bigint, doc_id bigint, version int, start int, bytes binary")
     merged = pieces.repartition("key").sortWithinPartitions("key", *DOCUMENT, "start").mapInPandas(merge, SPAN)
-    crowded = firsts.where("crowded")
+    crowded = runs.where("NOT copy AND crowded")
     single = with_runs(crowded).mapInPandas(digests, "digest bigint, doc_id bigint, version int, start int")
     single = single.groupBy("digest").agg(F.min(F.struct(*DOCUMENT, "start")).alias("first")).select("first.*", F.lit(1).alias("windows"))
 
-    spans = packed(shared, 1, 0).union(packed(firsts, -1, 0)).union(packed(merged, 1, 1))
-    spans = spans.union(packed(crowded, 1, 2)).union(packed(single, -1, 2))
+    spans = packed(runs.where("copy"), 1).union(packed(merged, 1)).union(packed(crowded, 1)).union(packed(single, -1))
     return spans.groupBy(*DOCUMENT).agg(F.collect_set("span").alias("spans"))
 
 
