@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,6 +30,19 @@ GAP = 1e-3
 PIECE = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
 
+class WordNumbers(dict):
+    """Numbers words in the order of their first lookup, and notes the new ones."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        self.new.append(word)
+        return number
+
+
 class WordEncoder:
     """Token ids of texts, word by word, for tokenizers that drop white space and never join words.
 
@@ -40,32 +54,34 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.known = WordNumbers()
         self.counts = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.uint32)
 
-    def learn(self, words: list[bytes]) -> None:
+    def learn(self) -> None:
         """Tokenise new words as one text; each token's offset tells its word."""
-        texts = [word.decode() for word in words]
+        texts = [word.decode() for word in self.known.new]
+        self.known.new = []
         starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
         encoding = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
         offsets = np.fromiter((a for a, _ in encoding.offsets), np.int64, len(encoding.ids))
         word = np.searchsorted(starts, offsets, side="right") - 1
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
-        self.counts = np.concatenate([self.counts, np.bincount(word, minlength=len(words))])
+        self.counts = np.concatenate([self.counts, np.bincount(word, minlength=len(texts))])
         self.ids = np.concatenate([self.ids, np.array(encoding.ids, dtype=np.uint32)])
 
+    def numbers(self, text: str) -> np.ndarray:
+        words = text.encode("utf-8", "replace").split()
+        return np.fromiter(map(self.known.__getitem__, words), np.int32, len(words))
+
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        split = [text.encode("utf-8", "replace").split() for text in texts]
         if len(self.known) > KNOWN_WORDS:
             self.forget()
-        new = {word for words in split for word in words}.difference(self.known)
-        if new:
-            self.learn(list(new))
+        numbered = [self.numbers(text) for text in texts]
+        if self.known.new:
+            self.learn()
         starts = np.cumsum(self.counts) - self.counts
-        for words in split:
-            at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        for at in numbered:
             counts = self.counts[at]
             ends = np.cumsum(counts)
             total = int(ends[-1]) if len(ends) else 0
@@ -107,24 +123,40 @@ def cut_documents(documents: DataFrame, tokenizer: str, capacity: int, end_id: i
     return narrow.mapInPandas(cut, f"doc_id {kind}, {PIECE}")
 
 
+def size_classes(histogram: dict[int, int], most: int) -> np.ndarray:
+    """At most ``most`` lengths to round up to, chosen so that rounding adds few tokens.
+
+    Starting from every length that occurs, the one whose pieces grow least in the next one goes first.
+    """
+    sizes = np.array(sorted(histogram), dtype=np.int64)
+    counts = np.array([histogram[size] for size in sizes], dtype=np.int64)
+    while len(sizes) > most:
+        least = int((counts[:-1] * np.diff(sizes)).argmin())
+        counts[least + 1] += counts[least]
+        sizes, counts = np.delete(sizes, least), np.delete(counts, least)
+    return sizes
+
+
 def fullest(sizes: np.ndarray, values: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
-    """Knapsack by dynamic programming: the most valuable pattern of sizes that fits."""
-    best, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    for room in range(1, capacity + 1):
-        fits = np.searchsorted(sizes, room, side="right")
-        best[room] = best[room - 1]
-        if fits:
-            worth = best[room - sizes[:fits]] + values[:fits]
-            top = int(worth.argmax())
-            if worth[top] > best[room] + 1e-12:
-                best[room], choice[room] = worth[top], top
+    """Knapsack by dynamic programming: the most valuable pattern of sizes that fits.
+
+    Sizes are added one after the other. In a table with one size's multiples below each other, taking
+    more of that size is a running maximum down the columns.
+    """
+    best = np.zeros(capacity + 1)
+    for size, value in zip(sizes.tolist(), values.tolist(), strict=True):
+        if value > 0:
+            rows = capacity // size + 1
+            table = np.zeros(rows * size)
+            table[: capacity + 1] = best[: rows * size]
+            taken = np.arange(rows)[:, None] * value
+            best = (np.maximum.accumulate(table.reshape(rows, size) - taken, axis=0) + taken).ravel()[: capacity + 1]
     pattern, room = np.zeros(len(sizes)), capacity
-    while room > 0:
-        if choice[room] < 0:
-            room -= 1
-        else:
-            pattern[choice[room]] += 1
-            room -= sizes[choice[room]]
+    while best[room] > 1e-9:
+        fits = np.searchsorted(sizes, room, side="right")
+        top = int((best[room - sizes[:fits]] + values[:fits]).argmax())
+        pattern[top] += 1
+        room -= sizes[top]
     return float(best[capacity]), pattern
 
 
@@ -211,27 +243,31 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> SequencePlan:
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer: str | None = None, capacity: int = 2048, end_id: int = 1, classes: int = 256
+    documents: DataFrame, tokenizer: str | None = None, capacity: int = 2048, end_id: int = 1, classes: int = 160
 ) -> DataFrame:
     """Place every token of every document in a sequence of at most ``capacity`` tokens.
 
     ``tokenizer`` is the file of a word-based tokenizer (default: word_bpe_49k.json in the folder
     TOKENIZER_DIR). A document is its text's ids, then ``end_id``; null texts count as empty.
-    Documents are cut only where they exceed a sequence. Lengths are rounded up to one of
-    ``classes`` for planning, never in the result.
+    Documents are cut only where they exceed a sequence. For planning, lengths are rounded up to one of
+    at most ``classes`` lengths, chosen by how often each occurs; the result has the true ones.
 
     Returns a row per piece: doc_id, start (in its document), length, ids_crc32 (of the ids as
     little-endian 32-bit numbers), doc_tokens, sequence_id and offset (in the sequence). Rows that
     repeat a doc_id are packed as documents of their own.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    unit = -(-capacity // classes)
     pieces = cut_documents(documents, tokenizer, capacity, end_id)
-    pieces = checkpointed(
-        pieces.withColumn("_class", F.ceil(F.col("length") / unit)).withColumn("_order", F.xxhash64("doc_id", "start"))
-    )
-    histogram = {r["_class"]: r["count"] for r in pieces.groupBy("_class").count().collect()}
-    plan = plan_sequences(histogram, capacity // unit)
+    pieces = checkpointed(pieces.withColumn("_order", F.xxhash64("doc_id", "start")))
+    lengths = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    sizes = size_classes(lengths, classes)
+    size_of = {length: int(sizes[np.searchsorted(sizes, length)]) for length in lengths}
+    histogram: Counter[int] = Counter()
+    for length, count in lengths.items():
+        histogram[size_of[length]] += count
+    plan = plan_sequences(histogram, capacity)
+    rounded = F.lit(np.array([size_of.get(length, 0) for length in range(capacity + 1)]))
+    pieces = pieces.withColumn("_class", rounded[F.col("length")])
     ranked = running_totals(pieces, "_class", ["_order", "doc_id", "start"], {"_rank": F.lit(1)}).drop("_order")
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
