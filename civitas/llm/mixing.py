@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitas.llm.shared import checkpointed, running_totals
@@ -79,11 +79,13 @@ def mix_documents(
     sorted by it, a shard is shuffled. ``cut_last`` cuts the last document drawn from a source so
     that it ends on target; otherwise that document is drawn whole if at least half of it fits.
     Documents without words are drawn like others and take 0 words. Rows that repeat a doc_id
-    are documents of their own.
+    are documents of their own. A column ``version``, if there is one, tells them apart and is kept.
+    A table of more than MAX_SOURCES sources is an error.
     """
+    key = [name for name in ("doc_id", "version") if name in documents.columns]
     keyed = documents.select(
-        "doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), F.col("doc_id")).alias("_order"),
+        *key, "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"),
+        F.xxhash64(F.lit(seed), *key).alias("_order"),
     )
     keyed = checkpointed(keyed)
     found = keyed.groupBy("source").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).collect()
@@ -101,7 +103,7 @@ def mix_documents(
         "_group int, _source string, source_size long, target double, _ends array<long>",
     )
     joined = keyed.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source")))
-    placed = running_totals(joined, "_group", ["_order", "doc_id"], {"_before": F.col("size")})
+    placed = running_totals(joined, "_group", ["_order", *key], {"_before": F.col("size")})
     quota = F.round("target").cast("long")
 
     def draw(copy: int):
@@ -118,22 +120,37 @@ def mix_documents(
             drawn & (F.col("source_size") > 0) | (F.lit(copy == 0) & (F.col("source_size") == 0)),
             F.struct(
                 F.lit(copy).alias("copy"), words.cast("long").alias("words"), F.least(shard, F.lit(shards - 1)).alias("shard"),
-                F.xxhash64(F.lit(seed), F.lit(copy), F.col("doc_id")).alias("place"),
+                F.xxhash64(F.lit(seed), F.lit(copy), *key).alias("place"),
             ),
         )
 
     draws = F.array_compact(F.array(*(draw(copy) for copy in range(max_repeats))))
     return placed.withColumn("draws", draws).select(
-        "doc_id", "size", "source_size", "target",
+        *key, "size", "source_size", "target",
         F.aggregate("draws", F.lit(0).cast("long"), lambda total, d: total + d["words"]).alias("taken"), "draws",
     )
 
 
+def text_version(text: Column) -> Column:
+    """Tells documents apart that share a doc_id or have none."""
+    return F.xxhash64(text)
+
+
 def draw_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
     """The mixed corpus: one row of ``documents`` per draw, shuffled within its output shard.
 
-    Repeated draws repeat the row. Expects unique doc_ids.
+    Repeated draws repeat the row. Null and repeated ids keep their own draws: rows are matched by doc_id
+    and, if ``mix`` has it, by ``version`` (the text's ``text_version``); rows alike in both are numbered.
     """
-    drawn = mix.select("doc_id", F.explode("draws").alias("_draw"))
-    rows = documents.select(F.struct("*").alias("_row"), "doc_id").join(drawn, "doc_id")
+    key = ["_doc_id", "_version"]
+    # No part of the key is null, so that rows without an id are joined as well.
+    doc_id = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_doc_id")
+    versions = "version" in mix.columns
+    version = lambda column: (column if versions else F.lit(0)).alias("_version")
+    alike = Window.partitionBy(*key)
+    rows = documents.select(doc_id, version(text_version(F.col("text"))), F.struct("*").alias("_row"))
+    rows = rows.withColumn("_number", F.row_number().over(alike.orderBy(F.xxhash64("_row"))))
+    drawn = mix.select(doc_id, version(F.col("version") if versions else F.lit(0)), "draws")
+    drawn = drawn.withColumn("_number", F.row_number().over(alike.orderBy(F.xxhash64("draws"))))
+    rows = rows.join(drawn, [*key, "_number"]).select("_row", F.explode("draws").alias("_draw"))
     return rows.repartition("_draw.shard").sortWithinPartitions("_draw.shard", "_draw.place").select("_row.*")

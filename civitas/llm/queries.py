@@ -39,9 +39,9 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each document a mix with source weights 1, 2, 3 takes."""
+    """How many words of each document a mix with source weights 1, 2, 3 takes, and into which shards."""
     documents = read(spark, root, "documents").withColumn("size", word_count(F.col("text")))
-    return mix_documents(documents).select("doc_id", "size", "source_size", "target", "taken")
+    return mix_documents(documents).select("doc_id", "size", "source_size", "target", "taken", "draws")
 
 
 def document_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
