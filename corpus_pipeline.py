@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.llm.line_dedup import drop_similar_lines
-from civitas.llm.mixing import draw_documents, mix_documents
+from civitas.llm.mixing import draw_documents, mix_documents, text_version
 from civitas.llm.near_duplicates import drop_near_duplicates
 from civitas.llm.packing import pack_documents
 from civitas.llm.quality_rules import fit_rules
@@ -39,7 +39,8 @@ def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, root: str)
 
 def mix_sources(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Draw whole documents so that sources have their target weights; some are drawn repeatedly."""
-    sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    text = F.col("text")
+    sized = documents.select("doc_id", "source", word_count(text).alias("size"), text_version(text).alias("version"))
     return draw_documents(documents, mix_documents(sized, cut_last=False))
 
 
