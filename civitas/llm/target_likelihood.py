@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civitas.functions.joins import broadcast_if_small
 from civitas.llm.shared import let
 
 # Every run of this many characters of a text counts, hashed to this many cells.
@@ -24,7 +25,7 @@ WINDOW = 3
 
 
 def cell(gram: Column) -> Column:
-    return F.pmod(F.xxhash64(gram), F.lit(CELLS)).cast("int")
+    return F.xxhash64(gram).bitwiseAND(CELLS - 1).cast("int")
 
 
 def character_grams(text: Column) -> Column:
@@ -47,18 +48,18 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
-def likelihood_ratios(trusted: DataFrame, corpus: DataFrame, most_trusted: int = 50_000) -> Column:
+def likelihood_ratios(trusted: DataFrame, corpus: DataFrame, most_broadcast: int = 2_000_000) -> Column:
     """Per cell, the log of its smoothed share in trusted documents over that in the corpus.
 
-    ``trusted`` names documents of the corpus by ``doc_id``; at most ``most_trusted`` of them, those with the
-    smallest hashed ids, stand for all. Both counts come from one scan of the corpus, and texts are never shuffled.
+    ``trusted`` names documents of the corpus by ``doc_id``, and every one of them counts. Both counts come from one
+    scan of the corpus. Up to ``most_broadcast`` ids are sent to the texts; only more than that shuffle them.
     Every cell gets one more n-gram in the corpus and the matching fraction of one in the trusted
     documents, so a cell that is as common in both has a ratio of 0 in corpora of any size.
     Without a trusted n-gram there is nothing to compare with, and every ratio is 0.
     """
     ids = trusted.where("doc_id IS NOT NULL").select("doc_id").distinct()
-    chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted).withColumn("trusted", F.lit(True))
-    marked = corpus.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
+    named = broadcast_if_small(ids, most_broadcast).withColumn("trusted", F.lit(True))
+    marked = corpus.select("doc_id", "text").join(named, "doc_id", "left")
     grams = marked.select("trusted", F.explode(character_grams(F.col("text"))).alias("gram"))
     counts = grams.groupBy(cell(F.col("gram")).alias("cell")).agg(F.count("*"), F.count("trusted")).collect()
     raw = {cell: count for cell, count, _ in counts}

@@ -46,6 +46,14 @@ def test_share_out_reshares_what_small_sources_cannot_take():
     assert share_out(100, [1, 50, 49], [1, 1, 1], 3) == pytest.approx([3, 48.5, 48.5])
 
 
+@pytest.mark.parametrize("most_broadcast", [2_000_000, 100])
+def test_every_trusted_document_counts(spark, most_broadcast):
+    # Made-up numbers as texts. All are trusted, so no n-gram is more common in trusted ones than in the corpus.
+    documents = spark.range(60_000).select(F.col("id").alias("doc_id"), F.sha1(F.col("id").cast("string")).alias("text"))
+    ratios = spark.range(1).select(likelihood_ratios(documents, documents, most_broadcast)).first()[0]
+    assert set(ratios) == {0.0}
+
+
 def test_mix_hits_its_targets_and_repeats(odd_documents, spark):
     sized = odd_documents.withColumn("size", F.size(F.split("text", " ")))
     mix = mix_documents(sized)
