@@ -1,4 +1,4 @@
-"""Groups of ids that requests or matches link to each other, directly or through others."""
+"""Payments dealt out by person, and groups of ids that requests or matches link to each other."""
 
 from __future__ import annotations
 
@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from civitas.session import ensure_checkpoint_dir
 
 
+def dealt_by_person(payments: DataFrame) -> DataFrame:
+    """The same payments in tasks of bounded size, most persons whole in one of them.
+
+    For distinct counts, which hold every person of a task in memory: a large input file would make for as large
+    a table. Adaptive execution splits the payments of an id that has very many.
+    """
+    return payments.hint("rebalance", "person_id")
+
+
 def linked_groups(links: DataFrame) -> DataFrame:
     """``node`` and ``first``, the smallest id of its group, for every id in the two columns a and b.
 

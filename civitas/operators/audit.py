@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from civitas.functions.columns import in_year, months_between_index
 from civitas.functions.aggregates import total_amount
+from civitas.functions.groups import dealt_by_person
 from civitas.operators.reports import DEFAULT_YEAR
 from civitas.schemas import TOTAL
 
@@ -29,7 +30,7 @@ def duplicate_payments(payments: DataFrame) -> DataFrame:
 
 
 def _by_person(payments: DataFrame, year: int | None) -> DataFrame:
-    return payments if year is None else payments.where(in_year("reference_month", year))
+    return dealt_by_person(payments if year is None else payments.where(in_year("reference_month", year)))
 
 
 def multi_municipality_persons(payments: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -6,8 +6,10 @@ import contextlib
 import io
 import math
 
+import pytest
 
 from civitas.operators import approx, counters, monthly, reports
+from civitas.plans import jobs
 from civitas.sources.tables import scan_tables
 
 
@@ -66,6 +68,17 @@ def test_year_filter_reaches_the_scan_and_registry_is_broadcast(spark, data_dir)
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.beneficiary_tenure,
+    ],
+)
+def test_persons_are_counted_in_tasks_of_bounded_size(spark, data_dir, job):
+    plan = _plan(job(spark, f"{data_dir}/sf0.001"))
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan
+
+
 def test_scans_read_only_needed_columns(spark, data_dir):
     t = scan_tables(spark, f"{data_dir}/sf0.001")
     plan = _plan(reports.payment_bands(t.payments, t.municipalities, 2024))
