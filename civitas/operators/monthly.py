@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitas.functions.columns import exact_ratio_round, in_year, month_label, months_between_index
+from civitas.functions.groups import dealt_by_person
 from civitas.functions.joins import registered_only, with_registry
 from civitas.functions.aggregates import mean_amount, pareto_shares, payment_band_counts, total_amount, with_high_pct
 from civitas.operators.reports import DEFAULT_YEAR
@@ -109,7 +110,7 @@ def continuous_dependency_all_municipalities(
     municipality over many tasks; only per-code partial counts cross the final shuffle.
     """
     paid = registered_only(payments.where(in_year("reference_month", year)), municipalities)
-    per_person = paid.groupBy("municipality_id", "person_id").agg(
+    per_person = dealt_by_person(paid).groupBy("municipality_id", "person_id").agg(
         F.count_distinct(F.trunc("reference_month", "month")).alias("months_paid")
     )
     totals = per_person.groupBy("municipality_id").agg(
