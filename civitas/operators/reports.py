@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from civitas.functions.aggregates import mean_amount, pareto_shares, payment_band_counts, total_amount, with_high_pct
 from civitas.functions.columns import exact_ratio_round, in_year, month_label
+from civitas.functions.groups import dealt_by_person
 from civitas.functions.joins import registered_only, registry_is_small, with_registry
 
 DEFAULT_YEAR = 2024
@@ -371,7 +372,8 @@ def municipality_profiles_all(payments: DataFrame, municipalities: DataFrame, ye
 
     Aggregated per code before the registry join, so the join sees one row per code.
     """
-    per_code = payments.where(in_year("reference_month", year)).groupBy("municipality_id").agg(*_profile_aggregates())
+    paid = dealt_by_person(payments.where(in_year("reference_month", year)))
+    per_code = paid.groupBy("municipality_id").agg(*_profile_aggregates())
     return with_registry(per_code, municipalities).select("municipality_id", *PROFILE_COLUMNS)
 
 
