@@ -66,7 +66,7 @@ def state_concentration(payments: DataFrame, municipalities: DataFrame, year: in
     value), spending per distinct beneficiary and per distinct paid municipality.
     """
     paid = with_registry(payments.where(in_year("reference_month", year)), municipalities, ("state",))
-    totals = paid.groupBy("state").agg(
+    totals = dealt_by_person(paid).groupBy("state").agg(
         total_amount().alias("total_amount"),
         F.count_distinct("person_id").alias("beneficiaries"),
         F.count_distinct("municipality_id").alias("paid_municipalities"),

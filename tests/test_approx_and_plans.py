@@ -76,6 +76,7 @@ def test_year_filter_reaches_the_scan_and_registry_is_broadcast(spark, data_dir)
         jobs.same_month_repeat_payments,
         jobs.continuous_dependency_all_municipalities,
         jobs.municipality_profiles_all,
+        jobs.state_concentration,
     ],
 )
 def test_persons_are_counted_in_tasks_of_bounded_size(spark, data_dir, job):
