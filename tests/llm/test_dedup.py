@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from civitas.llm.line_dedup import drop_similar_lines, similar_lines
+from civitas.llm.line_dedup import by_word, drop_similar_lines, line_sets, may_match, similar_lines, word_rarity
 from civitas.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from civitas.llm.repeated_spans import remove_repeated_spans
 
@@ -54,6 +55,19 @@ def test_similar_lines_match_brute_force(documents, texts):
     assert left[0]["text"] is None and left[1]["text"] == "" and 4 not in left
 
 
+def test_long_lines_that_only_share_common_words_are_no_candidates(spark):
+    # Made-up lines: all draw their words from the same few hundred, and only the last resembles another.
+    draw = random.Random(3)
+    lines = [" ".join(f"w{i}" for i in draw.sample(range(600), 150)) for _ in range(120)]
+    lines.append(lines[7].replace(" w", " x", 3))
+    documents = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    sets = line_sets(documents, word_rarity(documents), 0.8)
+    rows = by_word(sets)
+    met = rows.alias("x").join(rows.alias("y"), (F.col("x.word") == F.col("y.word")) & may_match("x", "y", 0.8))
+    pairs = {tuple(row) for row in met.select("x.doc_id", "y.doc_id").collect()}
+    assert (120, 7) in pairs and len(pairs) < 10
+
+
 def test_near_duplicate_classes_match_brute_force(documents, texts):
     words = [(text or "").split() for text in texts]
     shingles = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for w in words]
