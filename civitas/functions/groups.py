@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from civitas.session import ensure_checkpoint_dir
 
 
+# Payments that a task gets at most, on average, when they are dealt out by person.
+DEALT_ROWS = 1_000_000
+
+
 def dealt_by_person(payments: DataFrame) -> DataFrame:
-    """The same payments in tasks of bounded size, most persons whole in one of them.
+    """The same payments in tasks of bounded size, each person whole in one of them.
 
-    For distinct counts, which hold every person of a task in memory: a large input file would make for as large
-    a table. Adaptive execution splits the payments of an id that has very many.
+    For distinct counts, which hold every person of a task in memory: the number of tasks grows with the
+    payments, which are counted first. Adaptive execution joins small ones. Grouping by person needs no
+    further shuffle, as long as at most one column is counted with ``count_distinct``.
     """
-    return payments.hint("rebalance", "person_id")
+    tasks = max(payments.count() // DEALT_ROWS + 1, int(payments.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return payments.hint("rebalance", tasks, "person_id")
 
 
 def linked_groups(links: DataFrame) -> DataFrame:

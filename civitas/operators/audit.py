@@ -49,8 +49,9 @@ def same_month_repeat_payments(payments: DataFrame) -> DataFrame:
     """Person-months with more than one payment, whatever the booking month or code."""
     grouped = _by_person(payments, None).groupBy("person_id", "reference_month").agg(
         F.count(F.lit(1)).cast("bigint").alias("payments"),
-        F.count_distinct("municipality_id").cast("bigint").alias("municipalities"),
-        F.count_distinct("competence_month").cast("bigint").alias("competence_months"),
+        # Sets, few by nature: two distinct counts would copy every payment and shuffle the copies.
+        F.size(F.collect_set("municipality_id")).cast("bigint").alias("municipalities"),
+        F.size(F.collect_set("competence_month")).cast("bigint").alias("competence_months"),
         total_amount().alias("total_amount"),
     )
     return grouped.where(F.col("payments") > 1)

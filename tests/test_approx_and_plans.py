@@ -8,7 +8,8 @@ import math
 
 import pytest
 
-from civitas.operators import approx, counters, monthly, reports
+from civitas.functions import groups
+from civitas.operators import approx, audit, counters, monthly, reports
 from civitas.plans import jobs
 from civitas.sources.tables import scan_tables
 
@@ -84,6 +85,14 @@ def test_persons_are_counted_in_tasks_of_bounded_size(spark, data_dir, job):
     assert "REBALANCE_PARTITIONS_BY_COL" in plan
 
 
+def test_more_payments_are_dealt_to_more_tasks(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(groups, "DEALT_ROWS", 50)
+    payments = scan_tables(spark, f"{data_dir}/sf0.001").payments
+    plan = _plan(audit.same_month_repeat_payments(payments))
+    # Counted where they were dealt to: copies for a second distinct count would be shuffled again.
+    assert f", {payments.count() // 50 + 1}), REBALANCE_PARTITIONS_BY_COL" in plan and "ENSURE_REQUIREMENTS" not in plan
+
+
 def test_scans_read_only_needed_columns(spark, data_dir):
     t = scan_tables(spark, f"{data_dir}/sf0.001")
     plan = _plan(reports.payment_bands(t.payments, t.municipalities, 2024))
