@@ -69,7 +69,8 @@ def state_concentration(payments: DataFrame, municipalities: DataFrame, year: in
     totals = dealt_by_person(paid).groupBy("state").agg(
         total_amount().alias("total_amount"),
         F.count_distinct("person_id").alias("beneficiaries"),
-        F.count_distinct("municipality_id").alias("paid_municipalities"),
+        # A set of a state's codes: two distinct counts would copy every payment and shuffle the copies.
+        F.size(F.collect_set("municipality_id")).alias("paid_municipalities"),
     )
     share, cumulative = pareto_shares()
     return totals.select(
