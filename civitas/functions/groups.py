@@ -16,11 +16,12 @@ def dealt_by_person(payments: DataFrame) -> DataFrame:
     """The same payments in tasks of bounded size, each person whole in one of them.
 
     For distinct counts, which hold every person of a task in memory: the number of tasks grows with the
-    payments, which are counted first. Adaptive execution joins small ones. Grouping by person needs no
-    further shuffle, as long as at most one column is counted with ``count_distinct``.
+    payments, which are counted first. It is fixed, because adaptive execution would join tasks until there is
+    one for each core, at any number of payments. Grouping by person needs no further shuffle, as long as at
+    most one column is counted with ``count_distinct``.
     """
-    tasks = max(payments.count() // DEALT_ROWS + 1, int(payments.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return payments.hint("rebalance", tasks, "person_id")
+    tasks = max(payments.count() // DEALT_ROWS + 1, payments.sparkSession.sparkContext.defaultParallelism)
+    return payments.repartition(tasks, "person_id")
 
 
 def linked_groups(links: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import math
+import re
 
 import pytest
 
@@ -82,7 +83,8 @@ def test_year_filter_reaches_the_scan_and_registry_is_broadcast(spark, data_dir)
 )
 def test_persons_are_counted_in_tasks_of_bounded_size(spark, data_dir, job):
     plan = _plan(job(spark, f"{data_dir}/sf0.001"))
-    assert "REBALANCE_PARTITIONS_BY_COL" in plan
+    # Only a fixed number of tasks is never joined into fewer by adaptive execution.
+    assert re.search(r"hashpartitioning\(person_id#\d+L?, \d+\), REPARTITION_BY_NUM", plan)
 
 
 def test_more_payments_are_dealt_to_more_tasks(spark, data_dir, monkeypatch):
@@ -90,7 +92,7 @@ def test_more_payments_are_dealt_to_more_tasks(spark, data_dir, monkeypatch):
     payments = scan_tables(spark, f"{data_dir}/sf0.001").payments
     plan = _plan(audit.same_month_repeat_payments(payments))
     # Counted where they were dealt to: copies for a second distinct count would be shuffled again.
-    assert f", {payments.count() // 50 + 1}), REBALANCE_PARTITIONS_BY_COL" in plan and "ENSURE_REQUIREMENTS" not in plan
+    assert f", {payments.count() // 50 + 1}), REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
 
 
 def test_scans_read_only_needed_columns(spark, data_dir):
