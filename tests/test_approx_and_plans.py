@@ -95,6 +95,13 @@ def test_more_payments_are_dealt_to_more_tasks(spark, data_dir, monkeypatch):
     assert f", {payments.count() // 50 + 1}), REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
 
 
+def test_movers_are_found_in_as_many_tasks_as_were_dealt(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(groups, "DEALT_ROWS", 50)
+    payments = scan_tables(spark, f"{data_dir}/sf0.001").payments
+    of_year = payments.where("year(reference_month) = 2024").count()
+    assert audit.multi_municipality_persons(payments, 2024).rdd.getNumPartitions() == of_year // 50 + 1
+
+
 def test_scans_read_only_needed_columns(spark, data_dir):
     t = scan_tables(spark, f"{data_dir}/sf0.001")
     plan = _plan(reports.payment_bands(t.payments, t.municipalities, 2024))
