@@ -66,12 +66,11 @@ def state_concentration(payments: DataFrame, municipalities: DataFrame, year: in
     value), spending per distinct beneficiary and per distinct paid municipality.
     """
     paid = with_registry(payments.where(in_year("reference_month", year)), municipalities, ("state",))
-    totals = dealt_by_person(paid).groupBy("state").agg(
-        total_amount().alias("total_amount"),
-        F.count_distinct("person_id").alias("beneficiaries"),
-        # A set of a state's codes: two distinct counts would copy every payment and shuffle the copies.
-        F.size(F.collect_set("municipality_id")).alias("paid_municipalities"),
-    )
+    # Persons are counted apart from codes: two distinct counts at once would copy every payment.
+    sums = paid.groupBy("state").agg(total_amount().alias("total_amount"), F.count_distinct("municipality_id").alias("paid_municipalities"))
+    persons = dealt_by_person(paid.select(F.col("state").alias("of_state"), "person_id"))
+    beneficiaries = persons.groupBy("of_state").agg(F.count_distinct("person_id").alias("beneficiaries"))
+    totals = sums.join(beneficiaries, F.col("state").eqNullSafe(F.col("of_state")))
     share, cumulative = pareto_shares()
     return totals.select(
         "state",
