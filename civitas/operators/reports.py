@@ -201,10 +201,10 @@ def high_spend_municipalities(
 ) -> DataFrame:
     """Codes whose total over all periods is strictly above ``threshold``.
 
-    The fact table is aggregated per code first (partial sums map-side), and only the
-    per-code rows meet the registry.
+    The payments are aggregated per code first, in tasks that each hold some persons, and only
+    the per-code rows meet the registry.
     """
-    per_code = payments.groupBy("municipality_id").agg(
+    per_code = dealt_by_person(payments).groupBy("municipality_id").agg(
         total_amount().alias("total_amount"), F.count_distinct("person_id").alias("beneficiaries")
     )
     above = per_code.where(F.col("total_amount") > F.lit(Decimal(str(threshold))))
@@ -227,7 +227,7 @@ def capital_vs_interior(
     registry = municipalities.where(F.col("state") == state).select("municipality_id", "municipality_name")
     paid = payments.where(in_year("reference_month", year)).join(registry, "municipality_id")
     location = F.when(F.col("municipality_name") == capital, F.lit("capital")).otherwise(F.lit("interior"))
-    return paid.groupBy(location.alias("location")).agg(
+    return dealt_by_person(paid).groupBy(location.alias("location")).agg(
         total_amount().alias("total_amount"),
         F.count_distinct("person_id").cast("bigint").alias("beneficiaries"),
     )
@@ -246,7 +246,7 @@ def beneficiary_change(
     """
     months = [from_month, to_month]
     paid = with_registry(payments.where(F.col("reference_month").isin(months)), municipalities, ("state",))
-    per_month = paid.groupBy("state", "reference_month").agg(F.count_distinct("person_id").alias("n"))
+    per_month = dealt_by_person(paid).groupBy("state", "reference_month").agg(F.count_distinct("person_id").alias("n"))
 
     def pick(month: dt.date) -> F.Column:
         return F.coalesce(F.max(F.when(F.col("reference_month") == F.lit(month), F.col("n"))), F.lit(0)).cast("bigint")
@@ -271,7 +271,7 @@ def median_beneficiaries(
     """
     registry = municipalities.where(~F.col("state").isin(list(exclude_states)))
     paid = with_registry(payments, registry)
-    groups = paid.groupBy("state", "municipality_name").agg(F.count_distinct("person_id").alias("n"))
+    groups = dealt_by_person(paid).groupBy("state", "municipality_name").agg(F.count_distinct("person_id").alias("n"))
     return groups.groupBy("state").agg(F.median("n").cast("double").alias("median_beneficiaries")).orderBy(
         F.col("median_beneficiaries").desc(), "state"
     )

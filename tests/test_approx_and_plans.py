@@ -79,6 +79,9 @@ def test_year_filter_reaches_the_scan_and_registry_is_broadcast(spark, data_dir)
         jobs.continuous_dependency_all_municipalities,
         jobs.municipality_profiles_all,
         jobs.state_concentration,
+        jobs.high_spend_municipalities,
+        jobs.beneficiary_change,
+        jobs.median_beneficiaries,
     ],
 )
 def test_persons_are_counted_in_tasks_of_bounded_size(spark, data_dir, job):
