@@ -23,8 +23,10 @@ from civitas.llm.shared import checkpointed, running_totals
 
 # Text of about this many characters is tokenised at once.
 CHUNK_CHARS = 4_000_000
+# New words tokenised at once; it holds much more than their text while it runs.
+NEW_WORDS = 20_000
 # Words whose ids a worker remembers; it starts afresh beyond that.
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 500_000
 # Column generation stops when the best possible number of sequences is within this share.
 GAP = 1e-3
 PIECE = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
@@ -59,15 +61,18 @@ class WordEncoder:
         self.ids = np.zeros(0, dtype=np.uint32)
 
     def learn(self) -> None:
-        """Tokenise new words as one text; each token's offset tells its word."""
-        texts = [word.decode() for word in self.known.new]
-        self.known.new = []
-        starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
-        encoding = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        offsets = np.fromiter((a for a, _ in encoding.offsets), np.int64, len(encoding.ids))
-        word = np.searchsorted(starts, offsets, side="right") - 1
-        self.counts = np.concatenate([self.counts, np.bincount(word, minlength=len(texts))])
-        self.ids = np.concatenate([self.ids, np.array(encoding.ids, dtype=np.uint32)])
+        """Tokenise new words, many of them as one text; each token's offset tells its word."""
+        new, self.known.new = self.known.new, []
+        counts, ids = [self.counts], [self.ids]
+        for first in range(0, len(new), NEW_WORDS):
+            texts = [word.decode() for word in new[first : first + NEW_WORDS]]
+            starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+            encoding = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+            offsets = np.fromiter((a for a, _ in encoding.offsets), np.int64, len(encoding.ids))
+            word = np.searchsorted(starts, offsets, side="right") - 1
+            counts.append(np.bincount(word, minlength=len(texts)))
+            ids.append(np.array(encoding.ids, dtype=np.uint32))
+        self.counts, self.ids = np.concatenate(counts), np.concatenate(ids)
 
     def numbers(self, text: str) -> np.ndarray:
         words = text.encode("utf-8", "replace").split()

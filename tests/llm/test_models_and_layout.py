@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from civitas.llm import packing
 from civitas.llm.language import fit_languages, identify_languages
 from civitas.llm.mixing import draw_documents, mix_documents, share_out, text_version
 from civitas.llm.nearest import nearest_neighbours
-from civitas.llm.packing import pack_documents, size_classes
+from civitas.llm.packing import WordEncoder, pack_documents, size_classes
 from civitas.llm.quality_rules import fit_rules, score_quality
 from civitas.llm.sharding import number_within_shards, rendezvous_shard
 from civitas.llm.target_likelihood import character_grams, judge_documents, likelihood_ratios
@@ -99,6 +100,24 @@ def test_packing_places_each_token_once(odd_documents, spark):
     assert pieces["length"].sum() > 0.97 * 2048 * len(sequences)
 
 
+def test_new_words_are_tokenised_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(packing, "NEW_WORDS", 3)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    tokenizer, encoded = encoder.tokenizer, []
+
+    class Watched:
+        def encode(self, text, **options):
+            encoded.append(text)
+            return tokenizer.encode(text, **options)
+
+    encoder.tokenizer = Watched()
+    texts = ["one unbelievable thing and another unbelievable one", "", "a thing, lastly"]
+    ids = [found.tolist() for found in encoder.encode(texts)]
+    assert ids == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert len(encoded) == 3 and max(len(text.split()) for text in encoded) == 3
+
+
 def test_packing_short_documents_leaves_little_padding(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     documents = spark.range(20 * 227).select(F.col("id").alias("doc_id"), F.lit("the " * 8).alias("text"))
