@@ -26,6 +26,8 @@ BORDER = 0xFF
 DOCUMENT = ["doc_id", "version"]
 RUN = "key bigint, digest bigint, doc_id bigint, version int, start int, windows int"
 SPAN = "doc_id bigint, version int, start int, windows int"
+# A random-looking number for each byte.
+BYTES = scramble(np.arange(256, dtype=np.uint64) + GOLDEN)
 # Stands for a null doc_id, and is as early as one.
 NO_ID = -(2**63)
 
@@ -35,7 +37,9 @@ def utf8(text: str) -> bytes:
 
 
 def powers(base: int, count: int) -> np.ndarray:
-    return np.cumprod(np.r_[np.uint64(1), np.full(count, base, np.uint64)], dtype=np.uint64)
+    """At least ``count + 1`` powers, from 0 on, as products of low and high ones."""
+    some = lambda base, count: np.cumprod(np.r_[np.uint64(1), np.full(count, base, np.uint64)], dtype=np.uint64)
+    return np.multiply.outer(some(pow(base, 1024, 2**64), count // 1024), some(base, 1023)).ravel()
 
 
 def least_places(values: np.ndarray, width: int) -> np.ndarray:
@@ -54,7 +58,8 @@ def hashes(data: np.ndarray) -> Callable[..., np.ndarray]:
     """A function of the starts and ends of some stretches of ``data`` that returns their hashes."""
     base = int(GOLDEN)
     scale, back = powers(base, len(data)), powers(pow(base, -1, 2**64), len(data))
-    total = np.r_[np.uint64(0), np.cumsum(scramble(data.astype(np.uint64) + GOLDEN) * scale[:-1], dtype=np.uint64)]
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(BYTES[data] * scale[: len(data)], out=total[1:])
     return lambda start, end: scramble((total[end] - total[start]) * back[start])
 
 
@@ -86,14 +91,18 @@ def runs_of_text(documents: list[tuple[int, int]], texts: list[bytes], window: i
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
-    """Places of a circular text, ordered by the 128 bytes that follow, by doubling the compared length."""
-    rank, width = text.astype(np.int64), 1
-    while width < 128:
-        key = rank * (rank.max() + 1) + np.roll(rank, -width)
-        order = np.argsort(key, kind="stable")
-        rank[order] = np.cumsum(np.r_[0, np.diff(key[order]) != 0])
+    """Places of a circular text, ordered by the 128 bytes that follow: first by 8 of them, then by doubling the compared length."""
+    key, width = np.zeros(len(text), dtype=np.uint64), 8
+    for place in range(width):
+        key = key << np.uint64(8) | np.roll(text, -place)
+    while True:
+        order = np.argsort(key)
+        if width == 128:
+            return order
+        rank = np.empty(len(text), dtype=np.int64)
+        rank[order] = np.cumsum(np.r_[False, key[order[1:]] != key[order[:-1]]])
+        key = rank * len(text) + np.roll(rank, -width)
         width *= 2
-    return np.argsort(rank, kind="stable")
 
 
 def merge_transforms(shards: list[np.ndarray], window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,15 +110,17 @@ def merge_transforms(shards: list[np.ndarray], window: int) -> tuple[np.ndarray,
 
     Returns the places of both texts in merged order (those of the second follow the first's) and a
     group number for each: places with equal numbers are followed by the same ``window`` bytes.
-    Every round puts the interleaving in order by one byte more, by a stable sort of the byte
-    before each suffix; a group splits where that byte or the group of its suffix changes.
+    Every round puts the interleaving in order by two bytes more, by a stable sort of the two bytes
+    before each suffix; a group splits where these or the group of its suffix change. An odd window
+    starts with a round of one byte.
     """
     orders = [suffix_order(text) for text in shards]
-    before = [text[order - 1] for text, order in zip(shards, orders, strict=True)]
+    one = [np.roll(text, 1)[order].astype(np.uint16) for text, order in zip(shards, orders, strict=True)]
+    two = [np.roll(text, 2)[order].astype(np.uint16) << 8 | last for text, order, last in zip(shards, orders, one, strict=True)]
     second = np.repeat([False, True], [len(text) for text in shards])
     group = np.zeros(len(second), dtype=np.int32)
-    previous = np.empty(len(second), dtype=np.uint8)
-    for _ in range(window):
+    previous = np.empty(len(second), dtype=np.uint16)
+    for before in [one] * (window % 2) + [two] * (window // 2):
         previous[~second], previous[second] = before
         step = np.argsort(previous, kind="stable")
         second, group, previous = second[step], group[step], previous[step]
