@@ -11,18 +11,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitas.functions.joins import broadcast_if_small
 from civitas.llm.near_duplicates import GOLDEN, scramble
+from civitas.llm.repeated_spans import hashes
 from civitas.llm.shared import WORD, stored
 
 # Word counts are kept in this many hashed cells, so their table has one size for any corpus.
 CELLS = 1 << 18
 # Characters of text whose words a task holds at once.
-PART = 1 << 21
+PART = 1 << 19
+# The ASCII white-space characters, which end words.
+BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 LINE = "doc_id bigint, line int, words binary"
 # Up to this many documents are looked up where their texts lie; only more than that shuffle all texts.
 MOST_SOUGHT = 2_000_000
@@ -40,17 +42,18 @@ def in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def words_of_lines(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each word of each line: its hash, its length in bytes, its row and its line number."""
-    words, rows, lines, counts = [], [], [], []
-    for row, text in enumerate(texts):
-        for number, line in enumerate((text or "").encode("utf-8", "replace").split(b"\n")):
-            if found := line.split():
-                words += found
-                rows.append(row)
-                lines.append(number)
-                counts.append(len(found))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    return hashes, lengths, np.repeat(np.array(rows, np.int64), counts), np.repeat(np.array(lines, np.int64), counts)
+    encoded = [(text or "").encode("utf-8", "replace") for text in texts]
+    data = np.frombuffer(b"\n".join(encoded), dtype=np.uint8)
+    edges = np.flatnonzero(np.diff(BLANK[data], prepend=True, append=True))
+    start, end = edges[::2], edges[1::2]
+    # Every text starts a line too, so lines are numbered from the first of their text.
+    of_text = np.cumsum([0, *(len(text) + 1 for text in encoded)])[:-1]
+    of_line = np.r_[0, np.flatnonzero(data == ord("\n")) + 1]
+    first = np.searchsorted(of_line, of_text)
+    row = np.repeat(np.arange(len(encoded)), np.diff(first, append=len(of_line)))
+    counts = np.diff(np.searchsorted(start, of_line), append=len(start))
+    number = np.arange(len(of_line)) - first[row]
+    return hashes(data)(start, end), end - start, np.repeat(row, counts), np.repeat(number, counts)
 
 
 def word_rarity(documents: DataFrame) -> np.ndarray:
@@ -89,7 +92,8 @@ def line_sets(documents: DataFrame, rarity: np.ndarray, threshold: float) -> Dat
             line = np.cumsum(np.bincount(start, minlength=len(hashes))) - 1
             shortness = np.uint64(63) - np.minimum(lengths, 63).astype(np.uint64)
             token = (rarity[hashes % np.uint64(CELLS)] << np.uint64(58)) | (shortness << np.uint64(52)) | (hashes >> np.uint64(12))
-            by_line = np.lexsort((token, line))
+            by_line = np.argsort(token)
+            by_line = by_line[np.argsort(line[by_line].astype(np.min_scalar_type(line[-1])), kind="stable")]
             token, line = token[by_line], line[by_line]
             new = np.r_[True, (np.diff(line) != 0) | (token[1:] != token[:-1])]
             token, line = token[new], line[new]
@@ -137,6 +141,13 @@ def by_word(sets: DataFrame) -> DataFrame:
     return sets.select("doc_id", "line", "size", "bits", "further", "prefix").mapInPandas(spread, schema)
 
 
+def words_apart(x: str, y: str) -> Column:
+    """How many words at least are in only one of two lines, of those from their first common word on."""
+    bits, further = (F.col(f"{x}.{name}").bitwiseXOR(F.col(f"{y}.{name}")) for name in ("bits", "further"))
+    long = F.least(F.abs(F.col(f"{x}.size")), F.abs(F.col(f"{y}.size"))) > LONG
+    return F.when(long, F.bit_count(further) + F.bit_count(bits.bitwiseXOR(further))).otherwise(F.bit_count(bits))
+
+
 def may_match(x: str, y: str, threshold: float) -> Column:
     """Whether line x comes after line y and their sets can be similar, with this as their first common word.
 
@@ -146,12 +157,10 @@ def may_match(x: str, y: str, threshold: float) -> Column:
     at = lambda row: F.struct(F.col(f"{row}.doc_id"), F.col(f"{row}.line"))
     n, m = F.col(f"{x}.size"), F.abs(F.col(f"{y}.size"))
     rest = F.least(n - F.col(f"{x}.pos"), m - F.col(f"{y}.pos"))
-    bits, further = (F.col(f"{x}.{name}").bitwiseXOR(F.col(f"{y}.{name}")) for name in ("bits", "further"))
-    apart = F.when(F.least(n, m) > LONG, F.bit_count(further) + F.bit_count(bits.bitwiseXOR(further))).otherwise(F.bit_count(bits))
     return (
         (F.least(n, m) >= F.greatest(n, m) * threshold - 1e-9)
         & (rest >= (n + m) * (threshold / (1 + threshold)) - 1e-9)
-        & (apart + F.col(f"{x}.pos") + F.col(f"{y}.pos") <= (n + m) * ((1 - threshold) / (1 + threshold)) + 1e-9)
+        & (words_apart(x, y) + F.col(f"{x}.pos") + F.col(f"{y}.pos") <= (n + m) * ((1 - threshold) / (1 + threshold)) + 1e-9)
         & (at(x) > at(y))
     )
 
@@ -195,7 +204,8 @@ def similar_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Lines with equal sets are found by digest and represented by the first of them. The others are
     first compared with the earliest line of equal size for each rare word; only lines that this
-    leaves unmatched meet the rest, so a group of near copies never makes all its pairs.
+    leaves unmatched meet the rest. Of those they meet, the likeliest is compared word by word first, and
+    the others only where it is not similar, so few pairs of a group of near copies are ever compared.
     """
     narrow = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     lines = stored(line_sets(narrow, word_rarity(narrow), threshold))
@@ -216,8 +226,14 @@ def similar_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     marked = sets.join(matched, ["doc_id", "line"], "left")
     rows = by_word(marked.withColumn("size", F.when(F.col("similar"), -F.col("size")).otherwise(F.col("size"))))
     later = rows.alias("x").join(rows.alias("y"), (F.col("x.word") == F.col("y.word")) & may_match("x", "y", threshold))
-    later = stored(later.select(*pair("x", "y")).distinct().join(first, ["x", "y"], "left_anti"))
-    matched = matched.union(verify_lines(later, narrow, threshold).withColumn("similar", F.lit(True)))
+    later = later.groupBy(*pair("x", "y")).agg(F.min(words_apart("x", "y")).alias("apart"))
+    later = stored(later.join(first, ["x", "y"], "left_anti"))
+    # Near copies resemble many lines, and one is enough: the likeliest is tried before all others.
+    likeliest = stored(later.groupBy("x").agg(F.min(F.struct("apart", "y")).alias("y")).select("x", F.col("y.y").alias("y")))
+    near = stored(verify_lines(likeliest, narrow, threshold))
+    others = later.join(near.select(F.struct("doc_id", "line").alias("x")), "x", "left_anti").join(likeliest, ["x", "y"], "left_anti")
+    near = near.union(verify_lines(stored(others.select("x", "y")), narrow, threshold))
+    matched = matched.union(near.withColumn("similar", F.lit(True)))
 
     kept = sets.select("digest", "doc_id", "line").join(matched, ["doc_id", "line"], "left")
     kept = kept.select("digest", F.struct("doc_id", "line").alias("first"), "similar")

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from civitas.llm import line_dedup
 from civitas.llm.line_dedup import by_word, drop_similar_lines, line_sets, may_match, similar_lines, word_rarity
 from civitas.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from civitas.llm.repeated_spans import remove_repeated_spans
+from civitas.llm.repeated_spans import merge_transforms, remove_repeated_spans
 
 SCHEMA = "doc_id long, text string, lang string, _lines string"
 
@@ -68,6 +70,19 @@ def test_long_lines_that_only_share_common_words_are_no_candidates(spark):
     assert (120, 7) in pairs and len(pairs) < 10
 
 
+def test_few_pairs_of_near_copies_are_compared_word_by_word(spark, monkeypatch):
+    # Made-up lines: copies of one line that lack different words, so that most resemble each other.
+    draw = random.Random(8)
+    lines = [" ".join(f"w{i}" for i in sorted(draw.sample(range(60), draw.randint(52, 57)))) for _ in range(200)]
+    documents = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    compared, verify = [], line_dedup.verify_lines
+    monkeypatch.setattr(line_dedup, "verify_lines", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+    words = [set(line.split()) for line in lines]
+    expected = {i for i in range(200) if any(similar(words[i], other) for other in words[:i])}
+    assert {row["doc_id"] for row in similar_lines(documents).collect()} == expected
+    assert sum(compared) < 5 * len(lines)
+
+
 def test_near_duplicate_classes_match_brute_force(documents, texts):
     words = [(text or "").split() for text in texts]
     shingles = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for w in words]
@@ -113,6 +128,17 @@ def test_removed_spans_match_brute_force(documents, texts, crowd):
     assert got == dict(enumerate(what_remains(texts)))
 
 
+@pytest.mark.parametrize("window", [41, 100])
+def test_merged_transforms_group_equal_windows(window):
+    shards = [("\n".join(varied_copies(3, 40, 2)[i:]) + "\n").encode() for i in (0, 1)]
+    places, group = merge_transforms([np.frombuffer(shard, dtype=np.uint8) for shard in shards], window)
+    # Texts are circular here, and those of the second shard follow the first's.
+    following = [(shard * 2)[i : i + window] for shard in shards for i in range(len(shard))]
+    ordered = [following[place] for place in places]
+    assert sorted(places) == list(range(len(following))) and ordered == sorted(following)
+    assert [a == b for a, b in zip(ordered, ordered[1:])] == (np.diff(group) == 0).tolist()
+
+
 @pytest.mark.parametrize("crowd", [4096, 20])
 def test_a_footer_in_a_third_of_all_documents(spark, crowd):
     # Made-up texts; a footer of 60 bytes alone is too short to go, one of 130 bytes is removed.
